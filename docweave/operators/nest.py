@@ -49,15 +49,18 @@ def empty_list(element: T.DataType) -> Column:
     return F.array().cast(T.ArrayType(element))
 
 
-def collect_children(child: DataFrame, key: str, name: str, sort: bool = False) -> DataFrame:
+def collect_children(
+    child: DataFrame, key: str, name: str, sort: bool = False, fields: Sequence[str] | None = None
+) -> DataFrame:
     """One row per distinct ``key`` of ``child`` with ``name``, the list of all
-    child rows carrying that key as structs of all their columns.
+    child rows carrying that key as structs of their columns (all of them,
+    or ``fields``).
 
     Repeated rows give repeated elements; lists are never empty.  With
     ``sort`` the elements are ordered by the whole struct, which makes
-    documents reproducible.
+    documents reproducible.  Partial lists are built before the shuffle.
     """
-    element = F.struct(*[F.col(c) for c in child.columns])
+    element = F.struct(*[F.col(c) for c in (fields or child.columns)])
     listed = F.collect_list(element)
     if sort:
         listed = F.array_sort(listed)
@@ -65,7 +68,12 @@ def collect_children(child: DataFrame, key: str, name: str, sort: bool = False)
 
 
 def embed_many(
-    parent: DataFrame, child: DataFrame, key: str, name: str, sort: bool = False
+    parent: DataFrame,
+    child: DataFrame,
+    key: str,
+    name: str,
+    sort: bool = False,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """``parent`` with a list column ``name`` of the ``child`` rows sharing
     ``key``; an empty list where there are none.
@@ -73,7 +81,7 @@ def embed_many(
     Each parent row is kept once, repeats included; child rows whose key
     matches no parent are dropped.
     """
-    lists = collect_children(child, key, name, sort).withColumnRenamed(key, "_child_key")
+    lists = collect_children(child, key, name, sort, fields).withColumnRenamed(key, "_child_key")
     element = lists.schema[name].dataType.elementType
     joined = parent.join(lists, parent[key] == lists["_child_key"], "left")
     return joined.select(
