@@ -241,3 +241,30 @@ def renewals_by_month(spark: SparkSession, base: str) -> DataFrame:
     return docs.groupBy(utc_month(F.col("nextRenewalDt")).alias("month")).agg(
         F.count(F.lit(1)).alias("policies"), F.sum(F.col("value").cast("bigint")).alias("total_value")
     )
+
+
+# Merging a new export ------------------------------------------------------------
+
+
+def upsert_tables(spark: SparkSession, warehouse_root: str, new_documents: DataFrame) -> dict[str, store.Target]:
+    """Merge a new export of raw documents (column ``doc``) into the three
+    tables under ``warehouse_root``.
+
+    Every customer id held by a valid new document has all of its rows in
+    all three tables replaced by the new document's rows; other customers
+    keep theirs.  Invalid new documents are set aside in ``rejects`` and
+    replace nothing.  Each merged table is materialised in the checkpoint
+    folder before it replaces the table it was read from.
+    """
+    checked = cut_lineage(I.decode_documents(new_documents))
+    store.append(I.invalid(checked), store.Target("parquet", f"{warehouse_root}/rejects"))
+    incoming = I.valid(checked)
+    ids = incoming.select(F.col("_id").alias("customerid")).distinct()
+    targets = {}
+    for name, build in I.TABLE_BUILDERS.items():
+        target = warehouse(warehouse_root, name)
+        current = store.read(spark, target, I.TABLE_SCHEMAS[name])
+        merged = current.join(ids, "customerid", "left_anti").unionByName(build(incoming))
+        store.replace(merged, target, isolate=True)
+        targets[name] = target
+    return targets
