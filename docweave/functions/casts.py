@@ -16,11 +16,11 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # an optional exponent and an optional one-letter type suffix.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
 
-# Characters with code 32 or less, stripped from both ends of a number.
-_CONTROL_OR_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters with code 32 or less, ignored at both ends of a number.
+_CONTROL_OR_SPACE = "".join(chr(code) for code in range(33))
 
 # Year, month and day at the start of the text; anything after is ignored.
-_LENIENT_DAY = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})"
+_LENIENT_DAY = r"^[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
 def strict_integer(text: Column, type_name: str = "int") -> Column:
@@ -39,11 +39,13 @@ def lenient_double(text: Column) -> Column:
     Surrounding characters of code 32 or less are ignored; the rest must be a
     decimal number with an optional exponent and an optional ``d``/``f``
     suffix.  ``NaN``, infinities, comma decimals and empty text give NULL, and
-    so does a number too large for a double.
+    so does a number too large for a double.  The shape is checked by one
+    regular expression; the conversion itself is Spark's string cast, which
+    follows the same rules and rounds to the nearest double.
     """
-    trimmed = F.regexp_replace(text, _CONTROL_OR_SPACE, "")
-    number = F.regexp_replace(trimmed, "[dDfF]$", "").try_cast("double")
-    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+    trimmed = F.btrim(text, F.lit(_CONTROL_OR_SPACE))
+    number = trimmed.try_cast("double")
+    finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
     return F.when(trimmed.rlike(_DECIMAL_TEXT) & finite, number)
 
 
@@ -55,13 +57,13 @@ def lenient_date(text: Column) -> Column:
     months plus ``D-1`` days, so ``1995-02-30`` is 1995-03-02 and
     ``1993-00-00`` is 1992-11-30.  Text not starting with ``Y-M-D`` gives NULL.
     """
-    matches = text.rlike(_LENIENT_DAY)
-    year = F.regexp_extract(text, _LENIENT_DAY, 1).try_cast("int")
-    month = F.regexp_extract(text, _LENIENT_DAY, 2).try_cast("int")
-    day = F.regexp_extract(text, _LENIENT_DAY, 3).try_cast("int")
+    parts = F.split(F.regexp_extract(text, _LENIENT_DAY, 0), "-", -1)
+    year = F.get(parts, 0).try_cast("int")
+    month = F.get(parts, 1).try_cast("int")
+    day = F.get(parts, 2).try_cast("int")
     first_of_year = F.make_date(year, F.lit(1), F.lit(1))
     rolled = F.date_add(F.add_months(first_of_year, month - 1), day - 1)
-    return F.when(matches & (year >= 1), rolled)
+    return F.when(day.isNotNull() & (year >= 1), rolled)
 
 
 def typed(text: Column, type_name: str) -> Column:

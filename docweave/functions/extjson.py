@@ -1,10 +1,10 @@
 """Strictly typed reading of Extended JSON documents.
 
-A document is parsed once into a ``VARIANT`` and fields are read from it by
-exact, case-sensitive key.  Every reader checks the JSON type first, because
-variant casts are loose (``"7"`` would become 7 and ``1.7`` would become 1):
-a value of another type reads as NULL, and :func:`wrong_type` tells such a
-value apart from an absent or ``null`` one.
+A document is parsed once into a ``VARIANT``; fields are then read from it by
+exact, case-sensitive path (``'$["address"]["number"]'``).  Every reader checks
+the JSON type first, because variant casts are loose (``"7"`` would become 7
+and ``1.7`` would become 1): a value of another type reads as NULL, and
+:func:`wrong_type` tells such a value apart from an absent or ``null`` one.
 
 Supported encodings:
 
@@ -12,6 +12,10 @@ Supported encodings:
 * instants: ``{"$date": {"$numberLong": "<ms since 1970 UTC>"}}`` or
   ``{"$date": "<ISO-8601>"}``;
 * object ids: ``{"$oid": "<24 hex digits>"}``, read as lower-case hex.
+
+Readers navigate from the parsed document to the field in one step and never
+describe a whole sub-document, so their cost does not grow with the size of
+the objects and arrays around the field.
 """
 
 from __future__ import annotations
@@ -31,82 +35,84 @@ _LONG_TEXT = r"^-?[0-9]+$"
 _ISO_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
+def path(*keys: str) -> str:
+    """A variant path selecting nested object members by exact key."""
+    return "$" + "".join(f'["{key}"]' for key in keys)
+
+
 def parse_document(text: Column) -> Column:
     """JSON text as a ``VARIANT``; NULL when the text is not JSON."""
     return F.try_parse_json(text)
 
 
-def kind(value: Column) -> Column:
-    """The JSON type of a variant: ``OBJECT<...>``, ``ARRAY<...>``,
-    ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``BOOLEAN`` or
-    ``VOID`` for ``null``; NULL for an absent value."""
-    return F.schema_of_variant(value)
+def at(doc: Column, where: str) -> Column:
+    """The value at path ``where`` as a variant; NULL when absent."""
+    return F.try_variant_get(doc, where, "variant")
 
 
-def is_object(value: Column) -> Column:
-    return kind(value).startswith("OBJECT")
-
-
-def is_array(value: Column) -> Column:
-    return kind(value).startswith("ARRAY")
+def kind(value: Column) -> Column:
+    """The JSON type of a scalar variant: ``STRING``, ``BIGINT``,
+    ``DECIMAL(p,s)``, ``DOUBLE``, ``BOOLEAN`` or ``VOID`` for ``null``."""
+    return F.schema_of_variant(value)
 
 
-def member(value: Column, key: str) -> Column:
-    """The member ``key`` of a JSON object as a variant; NULL when absent or
-    when ``value`` is not an object."""
-    return F.try_variant_get(value, f'$["{key}"]', "variant")
+def is_object_at(doc: Column, where: str = "$") -> Column:
+    """True when the value at ``where`` is a JSON object (a cast to an empty
+    record succeeds only for objects and reads none of their members)."""
+    return F.try_variant_get(doc, where, "struct<>").isNotNull()
 
 
-def elements(value: Column) -> Column:
-    """A JSON array as an array of variants; NULL when not an array."""
-    return F.when(is_array(value), F.try_variant_get(value, "$", "array<variant>"))
+def elements_at(doc: Column, where: str) -> Column:
+    """The JSON array at ``where`` as an array of variants; NULL otherwise."""
+    return F.try_variant_get(doc, where, "array<variant>")
 
 
-def present(value: Column) -> Column:
-    """True when a member exists and is not JSON ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def present_at(doc: Column, where: str) -> Column:
+    """True when the member at ``where`` exists and is not JSON ``null``."""
+    value = at(doc, where)
+    return F.coalesce(value.isNotNull() & ~F.is_variant_null(value), F.lit(False))
 
 
-def wrong_type(raw: Column, decoded: Column) -> Column:
-    """True when a member is present and not null but did not decode."""
-    return present(raw) & decoded.isNull()
+def wrong_type(doc: Column, where: str, decoded: Column) -> Column:
+    """True when the member at ``where`` is present and not null but did not
+    decode to its type."""
+    return present_at(doc, where) & decoded.isNull()
 
 
-def string_value(value: Column) -> Column:
+def string_at(doc: Column, where: str) -> Column:
     """A JSON string, exactly; NULL for any other type."""
-    return F.when(kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(kind(at(doc, where)) == "STRING", F.try_variant_get(doc, where, "string"))
 
 
-def long_value(value: Column) -> Column:
+def long_at(doc: Column, where: str) -> Column:
     """A JSON integer or ``{"$numberLong": "<digits>"}`` as ``BIGINT``."""
-    plain = F.when(kind(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-    text = string_value(member(value, "$numberLong"))
-    wrapped = F.when(is_object(value) & text.rlike(_LONG_TEXT), text.try_cast("bigint"))
+    plain = F.when(kind(at(doc, where)) == "BIGINT", F.try_variant_get(doc, where, "bigint"))
+    text = string_at(doc, where + '["$numberLong"]')
+    wrapped = F.when(text.rlike(_LONG_TEXT), text.try_cast("bigint"))
     return F.coalesce(plain, wrapped)
 
 
-def int_value(value: Column) -> Column:
-    """As :func:`long_value`, as ``INT``, NULL outside the 32-bit range."""
-    number = long_value(value)
+def int_at(doc: Column, where: str) -> Column:
+    """As :func:`long_at`, as ``INT``; NULL outside the 32-bit range."""
+    number = long_at(doc, where)
     return F.when(number.between(_INT_MIN, _INT_MAX), number.cast("int"))
 
 
-def instant_value(value: Column) -> Column:
+def instant_at(doc: Column, where: str) -> Column:
     """``{"$date": ...}`` as a ``TIMESTAMP`` (an instant).
 
     Milliseconds since 1970 UTC come as ``{"$numberLong": "<ms>"}``; an
     ISO-8601 text without a zone is read as UTC.
     """
-    date = member(value, "$date")
-    millis = long_value(F.when(is_object(date), date))
-    from_millis = F.when(millis.isNotNull(), F.timestamp_millis(millis))
-    text = string_value(date)
+    date = where + '["$date"]'
+    millis = string_at(doc, date + '["$numberLong"]')
+    from_millis = F.when(millis.rlike(_LONG_TEXT), F.timestamp_millis(millis.try_cast("bigint")))
+    text = string_at(doc, date)
     zoned = F.when(text.rlike(_ISO_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    from_text = zoned.try_cast("timestamp")
-    return F.when(is_object(value), F.coalesce(from_millis, from_text))
+    return F.coalesce(from_millis, zoned.try_cast("timestamp"))
 
 
-def object_id(value: Column) -> Column:
+def object_id_at(doc: Column, where: str) -> Column:
     """``{"$oid": "<24 hex digits>"}`` as 24 lower-case hex digits."""
-    text = string_value(member(value, "$oid"))
+    text = string_at(doc, where + '["$oid"]')
     return F.when(text.rlike(_OBJECT_ID), F.lower(text))

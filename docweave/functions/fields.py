@@ -17,10 +17,10 @@ def split_fields(line: Column | str, sep: str = "\t") -> Column:
     """
     line = F.col(line) if isinstance(line, str) else line
     quoted = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    only_separators = line.rlike(f"^({quoted})+$")
-    cut = F.split(F.regexp_replace(line, f"({quoted})+$", ""), quoted, -1)
+    stripped = F.regexp_replace(line, f"({quoted})+$", "")
+    only_separators = (stripped == "") & (line != "")
     empty = F.array().cast("array<string>")
-    return F.when(only_separators, empty).otherwise(cut)
+    return F.when(only_separators, empty).otherwise(F.split(stripped, quoted, -1))
 
 
 def field(fields: Column, position: int) -> Column:

@@ -1,0 +1,19 @@
+"""Spreading small or unsplittable inputs over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """``df`` over at least ``minimum`` partitions (default: the cluster's
+    default parallelism), redistributed round-robin when it has fewer.
+
+    A single file or row group is read by one task, which would then do all
+    of the parsing that follows alone.  Inputs that already arrive in many
+    splits, as large exports do, pass through unchanged, with no shuffle.
+    """
+    wanted = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)

@@ -8,7 +8,7 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.casts import lenient_date, lenient_double, strict_integer
@@ -401,22 +401,27 @@ def bank_documents_job(spark: SparkSession, base: str, store_root: str | None =
     written.
 
     The exports are first landed as typed tables plus a rejects table, which
-    cuts lineage: the client documents are built from the landed tables, so a
-    lost executor recomputes from them, not from the raw text.  Districts
-    are written before client documents are planned, so they stay written
-    if the client part fails.  A rerun appends both collections again.
+    cuts lineage: the documents are built from the landed tables, so a lost
+    executor recomputes from them, not from the raw text.  Districts are
+    written before client documents are planned, so they stay written if the
+    client part fails.  Documents are counted while they are written.  A
+    rerun appends both collections again.
     """
     root = (store_root or fresh_path(spark, "store")).rstrip("/")
     landed = f"{root}/landed"
     land_bank_tables(spark, base, landed)
-    districts = spark.read.schema(DISTRICT.schema).parquet(f"{landed}/{DISTRICT.name}")
-    store.append(districts, district_collection(root))
+    districts = Observation("districts")
+    store.append(
+        spark.read.schema(DISTRICT.schema).parquet(f"{landed}/{DISTRICT.name}").observe(
+            districts, F.count(F.lit(1)).alias("n")
+        ),
+        district_collection(root),
+    )
+    clients = Observation("clients")
     documents = bank.client_documents(BankTables.from_landed(spark, landed))
-    store.append(documents, client_collection(root))
-    counts = [
-        ("districts", spark.read.parquet(f"{landed}/{DISTRICT.name}")),
-        ("clients", bank.document_sizes(BankTables.from_landed(spark, landed))),
-        ("rejects", spark.read.parquet(f"{landed}/rejects")),
-    ]
-    parts = [df.agg(F.count(F.lit(1)).alias("documents")).select(F.lit(n).alias("collection"), "documents") for n, df in counts]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    store.append(documents.observe(clients, F.count(F.lit(1)).alias("n")), client_collection(root))
+    written = spark.createDataFrame(
+        [("districts", districts.get["n"]), ("clients", clients.get["n"])], "collection STRING, documents BIGINT"
+    )
+    rejects = spark.read.parquet(f"{landed}/rejects").agg(F.count(F.lit(1)).alias("documents"))
+    return written.unionByName(rejects.select(F.lit("rejects").alias("collection"), "documents"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from docweave.functions import extjson as X
 from docweave.functions.dates import table_instant_text
+from docweave.operators.project import project_once
 from docweave.operators.unnest import conform, extract_root, flatten_struct, unnest_array
 
 ADDRESS_TYPE = T.StructType(
@@ -96,46 +97,39 @@ VALID = "_valid"
 REASON = "reason"
 
 
-def _strings(raw: Column, names: tuple[str, ...]) -> dict[str, tuple[Column, Column]]:
-    """Decoded string members and their wrong-type flags."""
-    result = {}
-    for name in names:
-        value = X.member(raw, name)
-        decoded = X.string_value(value)
-        result[name] = (decoded, X.wrong_type(value, decoded))
-    return result
-
-
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     """The message of the first failing check, NULL when all pass."""
     return F.coalesce(*[F.when(failed, F.lit(message)) for failed, message in checks], F.lit(None).cast("string"))
 
 
-def _policy(element: Column) -> Column:
-    """One policies element decoded, with ``_problem`` naming what makes it
-    invalid (NULL when it is fine)."""
-    strings = _strings(element, _POLICY_STRINGS)
-    renewal = X.instant_value(X.member(element, "nextRenewalDt"))
-    year = X.int_value(X.member(element, "year"))
-    value = X.int_value(X.member(element, "value"))
+def _policy_values(element: Column) -> Column:
+    """First pass over a policies element: each member decoded once."""
+    fields = [X.is_object_at(element).alias("is_object")]
+    for name in _POLICY_STRINGS:
+        value = X.string_at(element, X.path(name))
+        fields += [value.alias(name), X.wrong_type(element, X.path(name), value).alias("bad_" + name)]
+    fields += [
+        X.instant_at(element, X.path("nextRenewalDt")).alias("nextRenewalDt"),
+        X.int_at(element, X.path("year")).alias("year"),
+        X.int_at(element, X.path("value")).alias("value"),
+    ]
+    return F.struct(*fields)
+
+
+def _policy_checked(values: Column) -> Column:
+    """Second pass: the decoded element and what makes it invalid (NULL when
+    it is fine), from the values of the first pass."""
     problem = _first_failure(
         [
-            (~X.is_object(element), "policies element is not an object"),
-            (renewal.isNull(), "policies element nextRenewalDt is missing or not a date"),
-            (year.isNull(), "policies element year is missing or not an integer"),
-            (value.isNull(), "policies element value is missing or not an integer"),
+            (~values["is_object"], "policies element is not an object"),
+            (values["nextRenewalDt"].isNull(), "policies element nextRenewalDt is missing or not a date"),
+            (values["year"].isNull(), "policies element year is missing or not an integer"),
+            (values["value"].isNull(), "policies element value is missing or not an integer"),
         ]
-        + [(strings[n][1], f"policies element {n} is not a string") for n in _POLICY_STRINGS]
-    )
-    decoded = F.struct(
-        strings["policyType"][0].alias("policyType"),
-        strings["policyNum"][0].alias("policyNum"),
-        renewal.alias("nextRenewalDt"),
-        strings["model"][0].alias("model"),
-        year.alias("year"),
-        value.alias("value"),
+        + [(values["bad_" + n], f"policies element {n} is not a string") for n in _POLICY_STRINGS]
     )
-    return F.struct(F.when(X.is_object(element), decoded).alias("policy"), problem.alias("problem"))
+    policy = F.struct(*[values[f.name].alias(f.name) for f in POLICY_TYPE.fields])
+    return F.struct(F.when(values["is_object"], policy).alias("policy"), problem.alias("problem"))
 
 
 def decode_documents(docs: DataFrame, column: str = "doc") -> DataFrame:
@@ -149,35 +143,36 @@ def decode_documents(docs: DataFrame, column: str = "doc") -> DataFrame:
     ``policies`` array whose elements are objects with a date
     ``nextRenewalDt`` and integer ``year`` and ``value``, and every other
     known member either absent, null or of its type.  Unknown members are
-    ignored.  The text is parsed once per document.
+    ignored.  The text is parsed once per document and every member is
+    decoded once.
     """
     parsed = docs.select(F.col(column).alias("doc"), X.parse_document(F.col(column)).alias("_v"))
     v = F.col("_v")
-    id_raw = X.member(v, "_id")
-    region_raw, cell_raw, yob_raw = X.member(v, "region"), X.member(v, "cell"), X.member(v, "yob")
-    address_raw, policies_raw = X.member(v, "address"), X.member(v, "policies")
-    roots = _strings(v, _ROOT_STRINGS)
-    number_raw = X.member(address_raw, "number")
-    address_strings = _strings(address_raw, _ADDRESS_STRINGS)
-
-    stage = parsed.select(
-        "doc",
-        X.is_object(v).alias("_is_object"),
-        X.object_id(id_raw).alias("_id"),
-        X.int_value(region_raw).alias("region"),
-        X.wrong_type(region_raw, X.int_value(region_raw)).alias("_bad_region"),
-        *[roots[n][0].alias(n) for n in _ROOT_STRINGS],
-        *[roots[n][1].alias("_bad_" + n) for n in _ROOT_STRINGS],
-        X.long_value(cell_raw).alias("cell"),
-        X.wrong_type(cell_raw, X.long_value(cell_raw)).alias("_bad_cell"),
-        X.instant_value(yob_raw).alias("yob"),
-        X.is_object(address_raw).alias("_address_is_object"),
-        X.int_value(number_raw).alias("_number"),
-        *[address_strings[n][0].alias("_a_" + n) for n in _ADDRESS_STRINGS],
-        *[address_strings[n][1].alias("_bad_a_" + n) for n in _ADDRESS_STRINGS],
-        F.transform(X.elements(policies_raw), _policy).alias("_policies"),
+    roots = {n: X.string_at(v, X.path(n)) for n in _ROOT_STRINGS}
+    address = {n: X.string_at(v, X.path("address", n)) for n in _ADDRESS_STRINGS}
+    region = X.int_at(v, X.path("region"))
+    cell = X.long_at(v, X.path("cell"))
+    policies = F.transform(F.transform(X.elements_at(v, X.path("policies")), _policy_values), _policy_checked)
+
+    stage = project_once(
+        parsed,
+        F.col("doc"),
+        X.is_object_at(v).alias("_is_object"),
+        X.object_id_at(v, X.path("_id")).alias("_id"),
+        region.alias("region"),
+        X.wrong_type(v, X.path("region"), region).alias("_bad_region"),
+        *[roots[n].alias(n) for n in _ROOT_STRINGS],
+        *[X.wrong_type(v, X.path(n), roots[n]).alias("_bad_" + n) for n in _ROOT_STRINGS],
+        cell.alias("cell"),
+        X.wrong_type(v, X.path("cell"), cell).alias("_bad_cell"),
+        X.instant_at(v, X.path("yob")).alias("yob"),
+        X.is_object_at(v, X.path("address")).alias("_address_is_object"),
+        X.int_at(v, X.path("address", "number")).alias("_number"),
+        *[address[n].alias("_a_" + n) for n in _ADDRESS_STRINGS],
+        *[X.wrong_type(v, X.path("address", n), address[n]).alias("_bad_a_" + n) for n in _ADDRESS_STRINGS],
+        policies.alias("_policies"),
     )
-    address = F.when(
+    address_record = F.when(
         F.col("_address_is_object"),
         F.struct(F.col("_number").alias("number"), *[F.col("_a_" + n).alias(n) for n in _ADDRESS_STRINGS]),
     )
@@ -185,7 +180,7 @@ def decode_documents(docs: DataFrame, column: str = "doc") -> DataFrame:
         (~F.col("_is_object"), "document is not a JSON object"),
         (F.col("_id").isNull(), "_id is missing or not an object id"),
         (F.col("yob").isNull(), "yob is missing or not a date"),
-        (~F.coalesce(F.col("_address_is_object"), F.lit(False)), "address is missing or not an object"),
+        (~F.col("_address_is_object"), "address is missing or not an object"),
         (F.col("_number").isNull(), "address number is missing or not an integer"),
         (F.col("_policies").isNull(), "policies is missing or not an array"),
         (F.col("_bad_region"), "region is not a 32-bit integer"),
@@ -207,7 +202,7 @@ def decode_documents(docs: DataFrame, column: str = "doc") -> DataFrame:
         "email",
         "yob",
         "gender",
-        address.alias("address"),
+        address_record.alias("address"),
         F.transform("_policies", lambda p: p["policy"]).alias("policies"),
         "_is_object",
         reason.alias(REASON),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docweave.functions import extjson as X
 from docweave.functions.dates import table_instant_text, utc_month
 from docweave.operators.nest import embed_many
+from docweave.operators.spread import spread
 from docweave.plans import insurance as I
 from docweave.session import cut_lineage, fresh_path
 from docweave.sources import store
@@ -25,11 +26,15 @@ def read_collection(spark: SparkSession, base: str, fmt: str = "parquet") -> Dat
     """The raw document texts, one per row, in column ``doc``.
 
     ``fmt="text"`` reads JSON Lines files instead of a table.  Every split
-    of the source is read; nothing is skipped or de-duplicated.
+    of the source is read; nothing is skipped or de-duplicated.  A
+    collection that arrives in fewer splits than the cluster has cores is
+    spread over them before it is decoded.
     """
     if fmt == "text":
-        return spark.read.schema("value STRING").text(base).select(F.col("value").alias("doc"))
-    return spark.read.schema("doc STRING").format(fmt).load(f"{base.rstrip('/')}/{COLLECTION}.{fmt}")
+        docs = spark.read.schema("value STRING").text(base).select(F.col("value").alias("doc"))
+    else:
+        docs = spark.read.schema("doc STRING").format(fmt).load(f"{base.rstrip('/')}/{COLLECTION}.{fmt}")
+    return spread(docs)
 
 
 def decoded(spark: SparkSession, base: str) -> DataFrame:
@@ -61,7 +66,7 @@ def invalid_documents(spark: SparkSession, base: str) -> DataFrame:
 def object_ids(spark: SparkSession, base: str) -> DataFrame:
     """Every document text with its lower-case hex customer id."""
     docs = read_collection(spark, base)
-    return docs.select("doc", X.object_id(X.member(X.parse_document(F.col("doc")), "_id")).alias("customerid"))
+    return docs.select("doc", X.object_id_at(X.parse_document(F.col("doc")), X.path("_id")).alias("customerid"))
 
 
 def typed_root_fields(spark: SparkSession, base: str) -> DataFrame:
@@ -69,20 +74,18 @@ def typed_root_fields(spark: SparkSession, base: str) -> DataFrame:
     for members present with an unreadable type."""
     docs = read_collection(spark, base).select(X.parse_document(F.col("doc")).alias("_v"))
     v = F.col("_v")
-    raw = {k: X.member(v, k) for k in ("_id", "region", "cell", "yob", "policies")}
     values = {
-        "oid": X.object_id(raw["_id"]),
-        "region": X.int_value(raw["region"]),
-        "cell": X.long_value(raw["cell"]),
-        "yob": X.instant_value(raw["yob"]),
-        "n_policies": F.size(X.elements(raw["policies"])).cast("int"),
+        "oid": ("_id", X.object_id_at(v, X.path("_id"))),
+        "region": ("region", X.int_at(v, X.path("region"))),
+        "cell": ("cell", X.long_at(v, X.path("cell"))),
+        "yob": ("yob", X.instant_at(v, X.path("yob"))),
+        "n_policies": ("policies", F.size(X.elements_at(v, X.path("policies"))).cast("int")),
     }
-    sources = {"oid": "_id", "region": "region", "cell": "cell", "yob": "yob", "n_policies": "policies"}
     wrong = F.lit(False)
-    for name, value in values.items():
-        wrong = wrong | X.wrong_type(raw[sources[name]], value)
-    return docs.where(X.is_object(v)).select(
-        *[value.alias(name) for name, value in values.items()], F.coalesce(wrong, F.lit(False)).alias("wrong_type")
+    for key, value in values.values():
+        wrong = wrong | X.wrong_type(v, X.path(key), value)
+    return docs.where(X.is_object_at(v)).select(
+        *[value.alias(name) for name, (_, value) in values.items()], wrong.alias("wrong_type")
     )
 
 

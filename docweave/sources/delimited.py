@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from docweave.functions.casts import typed
 from docweave.functions.fields import field, split_fields
+from docweave.operators.project import project_once
+from docweave.operators.spread import spread
 
 _SPARK_TYPES = {
     "int": T.IntegerType(),
@@ -76,11 +78,15 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", column: str
 
     ``fmt="parquet"`` reads a table holding one line per row in ``column``;
     ``fmt="text"`` reads plain text files, one row per line.  No header,
-    quote or escape handling is done and no line is skipped.
+    quote or escape handling is done and no line is skipped.  An export
+    that arrives in fewer splits than the cluster has cores is spread over
+    them before it is parsed.
     """
     if fmt == "text":
-        return spark.read.schema("value STRING").text(path).select(F.col("value").alias("line"))
-    return spark.read.schema(f"`{column}` STRING").format(fmt).load(path).select(F.col(column).alias("line"))
+        lines = spark.read.schema("value STRING").text(path).select(F.col("value").alias("line"))
+    else:
+        lines = spark.read.schema(f"`{column}` STRING").format(fmt).load(path).select(F.col(column).alias("line"))
+    return spread(lines)
 
 
 def export_path(base: str, table: str, fmt: str = "parquet") -> str:
@@ -115,7 +121,7 @@ def _parsed(lines: DataFrame, spec: TableSpec) -> DataFrame:
             text = F.when(text != "", text)
             texts.append(text.alias("_text_" + name))
         values.append(typed(text, type_name).alias(name))
-    typed_rows = cut.select("line", F.size("_fields").alias("_n"), *values, *texts)
+    typed_rows = project_once(cut, F.col("line"), F.size("_fields").alias("_n"), *values, *texts)
 
     failures: list[Column] = []
     for name, type_name in spec.columns:
