@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.functions.dates import dates_as_document_text
+from docweave.functions.dates import dates_as_document_text, document_date_text
 from docweave.operators.nest import NULL, embed_many, embed_one, summarize_children
 from docweave.sources.delimited import Loaded, TableSpec, load_delimited
 
@@ -271,3 +271,38 @@ def profile_documents(documents: DataFrame) -> DataFrame:
         F.when(account.isNotNull(), F.size(account["transaction"]).cast("bigint")).alias("n_transactions"),
         F.when(account.isNotNull(), cents).alias("amount_cents"),
     )
+
+
+def unnest_transactions(documents: DataFrame) -> DataFrame:
+    """Nested client documents, e.g. read back from a store, split into one
+    row per embedded transaction with the client, disposition and card ids."""
+    flat = documents.select(
+        "client_id",
+        F.col("disp.disp_id").alias("disp_id"),
+        F.col("card.card_id").alias("card_id"),
+        F.inline(F.col("account.transaction")),
+    )
+    return flat.select("client_id", "disp_id", "card_id", "transaction_id", "account_id", "trans_date", "amount")
+
+
+def document_transactions(tables: BankTables) -> DataFrame:
+    """The rows :func:`unnest_transactions` gives for :func:`client_documents`,
+    computed without building any list: client rows joined to the
+    transactions of their disposition's account.
+
+    A clearing account holding a large share of all transactions is one
+    skewed join key here, which adaptive execution splits across tasks,
+    rather than one huge list in a single row.
+    """
+    rows = client_rows(tables).select(
+        "client_id",
+        F.col("disp.disp_id").alias("disp_id"),
+        F.col("card.card_id").alias("card_id"),
+        F.col("disp.account_id").alias("_account_id"),
+    )
+    placed = rows.join(tables.accounts.select(F.col("account_id").alias("_account_id")), "_account_id")
+    trans = tables.trans.select(
+        "transaction_id", "account_id", document_date_text(F.col("trans_date")).alias("trans_date"), "amount"
+    )
+    joined = placed.join(trans, placed["_account_id"] == trans["account_id"])
+    return joined.select("client_id", "disp_id", "card_id", "transaction_id", "account_id", "trans_date", "amount")

@@ -224,14 +224,10 @@ def default_unmatched(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unnest_client_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Nested client documents split back into flat transaction rows."""
-    documents = bank.client_documents(_tables(spark, base), sort=False)
-    return documents.select(
-        "client_id",
-        F.col("disp.disp_id").alias("disp_id"),
-        F.col("card.card_id").alias("card_id"),
-        F.inline(F.col("account.transaction")),
-    ).select("client_id", "disp_id", "card_id", "transaction_id", "account_id", "trans_date", "amount")
+    """Client documents split back into flat transaction rows: one row per
+    transaction embedded in each document, with the client, disposition
+    and card ids.  Computed by joining, so no list is built."""
+    return bank.document_transactions(_tables(spark, base))
 
 
 def largest_documents(spark: SparkSession, base: str, top: int = 10) -> DataFrame:

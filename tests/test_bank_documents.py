@@ -184,3 +184,11 @@ def test_nullable_last_column_keeps_orders_without_category(spark, scratch):
     lenient = TableSpec(ORDER.name, ORDER.columns, nullable=frozenset({"category"}))
     rows = load_delimited(spark, scratch, lenient).good.orderBy("order_id").collect()
     assert [(r.order_id, r.category) for r in rows] == [(40, "HH"), (41, None)]
+
+
+def test_unnesting_documents_equals_the_join(spark, sf001):
+    tables = BankTables.from_exports(spark, sf001)
+    from_documents = bank.unnest_transactions(bank.client_documents(tables, sort=False))
+    from_join = bank.document_transactions(tables)
+    assert from_documents.exceptAll(from_join).count() == 0
+    assert from_join.exceptAll(from_documents).count() == 0
