@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.casts import lenient_date, lenient_double, strict_integer
-from docweave.functions.dates import document_date_text
+from docweave.functions.dates import dates_as_document_text, document_date_text
 from docweave.functions.fields import field, split_fields
 from docweave.functions.json import json_to_rows, rows_to_json
 from docweave.operators import quality
@@ -159,6 +159,25 @@ def collect_orders(spark: SparkSession, base: str) -> DataFrame:
     return collect_children(load_delimited(spark, base, bank.ORDER).good, "account_id", "order")
 
 
+def collect_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Valid transactions grouped into one list per account id."""
+    return collect_children(load_delimited(spark, base, bank.TRANS).good, "account_id", "transaction")
+
+
+def embed_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts with their list of transactions (empty when none)."""
+    tables = _tables(spark, base)
+    return embed_many(tables.accounts, tables.trans, "account_id", "transaction")
+
+
+def account_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts with their loan, order and transaction lists as top-level
+    documents: one JSON text per account row, dates in document text form."""
+    tables = _tables(spark, base).map(dates_as_document_text)
+    documents = bank.account_documents(tables)
+    return documents.select("account_id", rows_to_json(documents).alias("json"))
+
+
 def embed_loans(spark: SparkSession, base: str) -> DataFrame:
     """Accounts with their list of loans (empty when none)."""
     tables = _tables(spark, base)
@@ -382,6 +401,15 @@ def district_documents(
     return store.read(spark, target, DISTRICT.schema)
 
 
+def sink_client_documents(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Append the client documents to ``test.clients`` and return the
+    collection's content read back as nested documents."""
+    target = client_collection(store_root or fresh_path(spark, "store"))
+    documents = client_documents(spark, base)
+    store.append(documents, target)
+    return store.read(spark, target, documents.schema)
+
+
 def export_client_documents(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Write the client documents as JSON Lines into ``folder`` (replacing its
     files) and return each written text with its client id."""

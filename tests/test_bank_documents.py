@@ -192,3 +192,19 @@ def test_unnesting_documents_equals_the_join(spark, sf001):
     from_join = bank.document_transactions(tables)
     assert from_documents.exceptAll(from_join).count() == 0
     assert from_join.exceptAll(from_documents).count() == 0
+
+
+def test_account_documents_carry_all_three_lists(spark, scratch):
+    write_exports(spark, scratch, GOLDEN)
+    docs = {r.account_id: json.loads(r.json) for r in bank_jobs.account_documents(spark, scratch).collect()}
+    assert canonical(docs[100]) == canonical(_ACCOUNT_100)
+    assert docs[101] == _ACCOUNT_101
+    assert docs[102]["loan"] == [] and set(docs) == {100, 101, 102}
+
+
+def test_sink_client_documents_reads_back_what_was_written(spark, scratch):
+    write_exports(spark, scratch, GOLDEN)
+    written = bank_jobs.sink_client_documents(spark, scratch, f"{scratch}/store")
+    assert written.count() == 6
+    assert written.where("account IS NULL").count() == 2
+    assert written.where("disp.disp_id IS NULL").count() == 1

@@ -60,7 +60,7 @@ def test_scans_read_only_the_text_column(spark, sf001):
 
 def test_client_documents_shuffle_bound(spark, sf001, no_broadcast):
     plan = _plan(bank_jobs.client_documents(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") <= 12
+    assert plan.count("Exchange hashpartitioning") <= 9
     assert "BroadcastHashJoin" not in plan
 
 
