@@ -166,7 +166,7 @@ def client_rows(tables: BankTables) -> DataFrame:
     return embed_card(embed_disposition(tables.clients, tables.disps), tables.cards)
 
 
-def account_documents(tables: BankTables, sort: bool = True) -> DataFrame:
+def account_documents(tables: BankTables, sort: bool = False) -> DataFrame:
     """Accounts with their ``loan``, ``order`` and ``transaction`` lists.
 
     One row per account row; lists are empty, never NULL, when an account
@@ -184,11 +184,13 @@ def join_on_nested_key(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return embed_one(rows, accounts, "disp.account_id", "account_id", "account", missing=NULL)
 
 
-def client_documents(tables: BankTables, date_text: bool = True, sort: bool = True) -> DataFrame:
+def client_documents(tables: BankTables, date_text: bool = True, sort: bool = False) -> DataFrame:
     """The nested client documents.
 
     With ``date_text`` every date is written in the documents' text form
-    (``Jan 5, 1996 12:00:00 AM``); otherwise dates stay typed.
+    (``Jan 5, 1996 12:00:00 AM``); otherwise dates stay typed.  List order
+    is free; ``sort`` orders elements by their whole record, which makes
+    reruns byte-identical at the cost of sorting every list.
     """
     if date_text:
         tables = tables.map(dates_as_document_text)

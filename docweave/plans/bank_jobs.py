@@ -19,7 +19,7 @@ from docweave.operators import quality
 from docweave.operators.nest import collect_children, embed_many
 from docweave.plans import bank
 from docweave.plans.bank import BANK_SPECS, DISTRICT, BankTables
-from docweave.session import fresh_path
+from docweave.session import fresh_path, run_together
 from docweave.sources import store
 from docweave.sources.delimited import (
     TableSpec,
@@ -118,14 +118,20 @@ def land_bank_tables(spark: SparkSession, base: str, target_root: str | None = N
     ``target_root``, replacing earlier contents, and return per export the
     number of rows in its typed table and in the rejects table.
 
-    Good rows are written table by table; the rejects of all exports are
-    then written in one job.  Re-reading the columnar source for the small
-    rejects pass is cheaper than keeping the parsed lines on local disk.
+    Each typed table and the shared rejects table is its own write job, and
+    the nine jobs are submitted together.  The rejects job parses the
+    exports a second time: re-reading the columnar source is cheaper than
+    keeping all parsed lines on local disk for it.
     """
     root = (target_root or fresh_path(spark, "landed")).rstrip("/")
-    for spec in BANK_SPECS:
-        store.replace(load_delimited(spark, base, spec).good, store.Target("parquet", f"{root}/{spec.name}"))
-    store.replace(rejected_lines(spark, base), store.Target("parquet", f"{root}/rejects"))
+
+    def land(spec: TableSpec):
+        return lambda: store.replace(load_delimited(spark, base, spec).good, store.Target("parquet", f"{root}/{spec.name}"))
+
+    run_together(
+        *[land(spec) for spec in BANK_SPECS],
+        lambda: store.replace(rejected_lines(spark, base), store.Target("parquet", f"{root}/rejects")),
+    )
     return landed_counts(spark, root)
 
 

@@ -16,7 +16,7 @@ from docweave.functions.dates import table_instant_text, utc_month
 from docweave.operators.nest import embed_many
 from docweave.operators.spread import spread
 from docweave.plans import insurance as I
-from docweave.session import cut_lineage, fresh_path
+from docweave.session import cut_lineage, fresh_path, run_together
 from docweave.sources import store
 
 COLLECTION = "policy_docs"
@@ -130,7 +130,7 @@ def write_customer_tables(
 
     The documents are decoded and validated in full, and materialised once
     in the checkpoint folder, before the first table is replaced; the three
-    tables are then derived from that one read.  Invalid documents are
+    tables are then derived from that one read and written together.  Invalid documents are
     appended to ``rejects`` with raw text and reason.  With ``strict``, any
     invalid document stops the job before a table is touched, with the
     first reason in the error.
@@ -143,10 +143,12 @@ def write_customer_tables(
     else:
         store.append(I.invalid(checked), store.Target("parquet", f"{rejects_root or warehouse_root}/rejects"))
     good = I.valid(checked)
-    targets = {}
-    for name, build in I.TABLE_BUILDERS.items():
-        targets[name] = warehouse(warehouse_root, name)
-        store.replace(build(good), targets[name])
+    targets = {name: warehouse(warehouse_root, name) for name in I.TABLE_BUILDERS}
+
+    def write(name: str):
+        return lambda: store.replace(I.TABLE_BUILDERS[name](good), targets[name])
+
+    run_together(*[write(name) for name in targets])
     return targets
 
 

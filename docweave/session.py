@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +44,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_together(*tasks):
+    """Run independent Spark actions (such as writes of separate tables) at
+    the same time and return their results in order.
+
+    Each action is its own Spark job; submitting them together lets small
+    jobs share the cluster instead of leaving it idle between them, while
+    large jobs simply queue for executors.  The first failure is raised.
+    """
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [future.result() for future in futures]
