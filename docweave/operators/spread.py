@@ -13,7 +13,11 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     of the parsing that follows alone.  Inputs that already arrive in many
     splits, as large exports do, pass through unchanged, with no shuffle.
     """
-    wanted = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = minimum or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to partitions (such as remote clients)
+        # keep the input as it is.
         return df
-    return df.repartition(wanted)
+    return df if splits >= wanted else df.repartition(wanted)

@@ -124,24 +124,27 @@ def warehouse(root: str, name: str) -> store.Target:
 
 
 def write_customer_tables(
-    documents: DataFrame, warehouse_root: str, rejects_root: str | None = None, strict: bool = False
+    documents: DataFrame, warehouse_root: str, rejects_root: str | None = None, on_error: str = "quarantine"
 ) -> dict[str, store.Target]:
     """Split decoded documents into the three tables and replace them.
 
     The documents are decoded and validated in full, and materialised once
     in the checkpoint folder, before the first table is replaced; the three
-    tables are then derived from that one read and written together.  Invalid documents are
-    appended to ``rejects`` with raw text and reason.  With ``strict``, any
-    invalid document stops the job before a table is touched, with the
-    first reason in the error.
+    tables are then derived from that one read and written together.
+    Invalid documents never reach a table.  ``on_error`` says what else
+    happens to them: ``quarantine`` (default) appends them to ``rejects``
+    with raw text and reason, ``drop`` leaves them out, and ``fail`` stops
+    the job before any table is touched, with the first reason in the error.
     """
     checked = cut_lineage(documents)
-    if strict:
+    if on_error == "fail":
         bad = I.invalid(checked).select("customerid", "reason").take(1)
         if bad:
             raise ValueError(f"invalid customer document {bad[0]['customerid']}: {bad[0]['reason']}")
-    else:
+    elif on_error == "quarantine":
         store.append(I.invalid(checked), store.Target("parquet", f"{rejects_root or warehouse_root}/rejects"))
+    elif on_error != "drop":
+        raise ValueError(f"unknown error policy: {on_error}")
     good = I.valid(checked)
     targets = {name: warehouse(warehouse_root, name) for name in I.TABLE_BUILDERS}
 
@@ -164,7 +167,7 @@ def customer_tables_strict(spark: SparkSession, base: str, warehouse_root: str |
     """As :func:`customer_tables`, but only when every document is valid;
     otherwise raise and leave the tables untouched."""
     root = warehouse_root or fresh_path(spark, "warehouse")
-    targets = write_customer_tables(decoded(spark, base), root, strict=True)
+    targets = write_customer_tables(decoded(spark, base), root, on_error="fail")
     return store.read(spark, targets["policies"], I.POLICIES_SCHEMA)
 
 
