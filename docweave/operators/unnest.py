@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,9 @@ def conform(df: DataFrame, schema: T.StructType, conversions: Mapping[str, Colum
     )
 
 
-def fan_out(df: DataFrame, outputs: Mapping[str, callable]) -> dict[str, DataFrame]:
+def fan_out(df: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame]:
     """Derive several tables from one input: ``outputs`` maps a table name
-    to a function of ``df``."""
+    to a function of ``df``.  Materialise ``df`` first (for example with a
+    checkpoint) when the tables are written by separate jobs, so that the
+    input is read once."""
     return {name: build(df) for name, build in outputs.items()}

@@ -93,7 +93,6 @@ _ROOT_STRINGS = ("firstname", "lastname", "email", "gender")
 _ADDRESS_STRINGS = ("street", "city", "state", "zip")
 _POLICY_STRINGS = ("policyType", "policyNum", "model")
 
-VALID = "_valid"
 REASON = "reason"
 
 

@@ -15,6 +15,7 @@ from docweave.functions import extjson as X
 from docweave.functions.dates import table_instant_text, utc_month
 from docweave.operators.nest import embed_many
 from docweave.operators.spread import spread
+from docweave.operators.unnest import fan_out
 from docweave.plans import insurance as I
 from docweave.session import cut_lineage, fresh_path, run_together
 from docweave.sources import store
@@ -145,13 +146,13 @@ def write_customer_tables(
         store.append(I.invalid(checked), store.Target("parquet", f"{rejects_root or warehouse_root}/rejects"))
     elif on_error != "drop":
         raise ValueError(f"unknown error policy: {on_error}")
-    good = I.valid(checked)
-    targets = {name: warehouse(warehouse_root, name) for name in I.TABLE_BUILDERS}
+    tables = fan_out(I.valid(checked), I.TABLE_BUILDERS)
+    targets = {name: warehouse(warehouse_root, name) for name in tables}
 
     def write(name: str):
-        return lambda: store.replace(I.TABLE_BUILDERS[name](good), targets[name])
+        return lambda: store.replace(tables[name], targets[name])
 
-    run_together(*[write(name) for name in targets])
+    run_together(*[write(name) for name in tables])
     return targets
 
 
