@@ -11,7 +11,10 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
 
     A single file or row group is read by one task, which would then do all
     of the parsing that follows alone.  Inputs that already arrive in many
-    splits, as large exports do, pass through unchanged, with no shuffle.
+    splits pass through unchanged, with no shuffle: a large export of
+    128 MB row groups has far more splits than the cluster has cores, so
+    only small or unsplittable inputs (one compressed text file, one row
+    group) pay for the redistribution.
     """
     try:
         wanted = minimum or df.sparkSession.sparkContext.defaultParallelism
