@@ -6,6 +6,8 @@
 * :func:`embed_one` attaches matching child rows as one record each (left
   join); a parent with several matches gives several rows, and one with none
   gets an empty record or NULL.
+* :func:`collect_children_in_parts` cuts each key's list into numbered parts
+  of bounded length, for stores that limit the size of one document.
 * :func:`summarize_children` is the bounded counterpart of
   :func:`collect_children` for questions about sizes and totals only: it
   aggregates each key to one small row with partial (map-side) aggregation,
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,3 +133,35 @@ def summarize_children(parts: Sequence[DataFrame], key: str, measures: Mapping[s
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     functions = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
     return stacked.groupBy(key).agg(*[functions[how](F.col(c)).alias(c) for c, how in measures.items()])
+
+
+def collect_children_in_parts(
+    child: DataFrame, key: str, name: str, max_elements: int, fields: Sequence[str] | None = None
+) -> DataFrame:
+    """Like :func:`collect_children`, but each key's list is cut into parts of
+    at most ``max_elements`` elements, numbered ``part`` from 1 per key.
+
+    Meant for stores that bound the size of one document.  Each key first
+    gets about ``ceil(count / max_elements)`` hash buckets from a per-key
+    count (aggregated map-side); its rows are spread over them by a hash of
+    the whole row, so a key holding a third of all rows is collected by many
+    tasks.  Within a bucket, rows are numbered to cut it into parts that
+    never exceed the bound, and the parts of a key are then numbered.
+    Together the parts hold every row exactly once.
+    """
+    columns = list(fields or child.columns)
+    counts = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).withColumnRenamed(key, "_count_key")
+    with_counts = child.join(counts, child[key] == counts["_count_key"])
+    buckets = F.ceil(F.col("_rows") / F.lit(max_elements))
+    bucketed = with_counts.select(
+        *[child[c] for c in child.columns],
+        F.pmod(F.xxhash64(*[child[c] for c in child.columns]), buckets).alias("_bucket"),
+    )
+    order = [F.col(c) for c in child.columns]
+    within = Window.partitionBy(key, "_bucket").orderBy(*order)
+    numbered = bucketed.withColumn("_slice", F.floor((F.row_number().over(within) - 1) / F.lit(max_elements)))
+    parts = numbered.groupBy(key, "_bucket", "_slice").agg(
+        F.collect_list(F.struct(*[F.col(c) for c in columns])).alias(name)
+    )
+    per_key = Window.partitionBy(key).orderBy("_bucket", "_slice")
+    return parts.select(key, F.row_number().over(per_key).alias("part"), name)

@@ -16,7 +16,7 @@ from docweave.functions.dates import dates_as_document_text, document_date_text
 from docweave.functions.fields import field, split_fields
 from docweave.functions.json import json_to_rows, rows_to_json
 from docweave.operators import quality
-from docweave.operators.nest import collect_children, embed_many
+from docweave.operators.nest import collect_children, collect_children_in_parts, embed_many
 from docweave.plans import bank
 from docweave.plans.bank import BANK_SPECS, DISTRICT, BankTables
 from docweave.session import fresh_path, run_together
@@ -170,6 +170,14 @@ def collect_transactions(spark: SparkSession, base: str) -> DataFrame:
     return collect_children(load_delimited(spark, base, bank.TRANS).good, "account_id", "transaction")
 
 
+def account_transaction_parts(spark: SparkSession, base: str, max_elements: int = 1000) -> DataFrame:
+    """Valid transactions grouped per account into numbered lists of at most
+    ``max_elements`` elements, so that no document exceeds a store's size
+    limit; the clearing account's parts are collected by many tasks."""
+    trans = load_delimited(spark, base, bank.TRANS).good
+    return collect_children_in_parts(trans, "account_id", "transaction", max_elements)
+
+
 def embed_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Accounts with their list of transactions (empty when none)."""
     tables = _tables(spark, base)

@@ -46,3 +46,27 @@ def test_profile_and_unnest_agree_with_documents_under_skew(spark, scratch):
     assert flat.count() == bank.unnest_transactions(documents).count() == N_TRANSACTIONS - N_TRANSACTIONS // 3 + 3 * (
         N_TRANSACTIONS // 3
     )
+
+
+def test_parts_hold_every_row_once_and_respect_the_bound(spark, scratch):
+    from docweave.operators.nest import collect_children_in_parts
+
+    _skewed_bank(spark, scratch)
+    trans = bank_jobs.load_transactions(spark, scratch)
+    parts = collect_children_in_parts(trans, "account_id", "transaction", 150)
+    sizes = parts.select("account_id", "part", F.size("transaction").alias("n")).collect()
+    assert all(0 < r.n <= 150 for r in sizes)
+    hot_parts = sorted(r.part for r in sizes if r.account_id == HOT)
+    assert hot_parts == list(range(1, len(hot_parts) + 1)) and len(hot_parts) >= (N_TRANSACTIONS // 3) // 150
+    flat = parts.select(F.inline("transaction"))
+    assert flat.exceptAll(trans).count() == 0 and trans.exceptAll(flat).count() == 0
+
+
+def test_parts_on_real_exports(spark, sf001):
+    trans = bank_jobs.load_transactions(spark, sf001)
+    parts = bank_jobs.account_transaction_parts(spark, sf001, max_elements=100)
+    assert parts.where(F.size("transaction") > 100).count() == 0
+    flat = parts.select(F.inline("transaction"))
+    assert flat.exceptAll(trans).count() == 0 and trans.exceptAll(flat).count() == 0
+    counts = parts.groupBy("account_id").agg(F.max("part").alias("m"), F.count(F.lit(1)).alias("c"))
+    assert counts.where("m != c").count() == 0
