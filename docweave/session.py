@@ -18,15 +18,23 @@ def work_dir(spark: SparkSession) -> str:
     ``DataFrame.checkpoint`` works.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Remote sessions have no context; their server applies the setting.
+        context = None
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="docweave-")
-    spark.sparkContext.setCheckpointDir(local)
+    if context is not None:
+        context.setCheckpointDir(local)
+    else:
+        spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 

@@ -63,7 +63,7 @@ def load_totals_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/totals", batch_id)
-        commit_batch(spark, root, batch_id)
+        commit_batch(batch.sparkSession, root, batch_id)
 
     run_to_completion(totals, handle, checkpoint, output_mode="update")
 

@@ -79,7 +79,7 @@ def stream_client_documents(spark: SparkSession, base: str, root: str | None = N
     create_tables(spark, root, {**{s.name: s.schema for s in CLIENT_SPECS}, "quarantine": REJECTS_SCHEMA})
     run_to_completion(
         tagged_line_stream(spark, base),
-        lambda df, i: append_export_batch(spark, root, df, i),
+        lambda df, i: append_export_batch(df.sparkSession, root, df, i),
         f"{root}/_checkpoint",
     )
     collection = store.collection(root, "test", "clients")

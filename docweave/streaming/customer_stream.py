@@ -56,7 +56,7 @@ def load_customer_stream(
     under ``root``, with progress kept in ``checkpoint``."""
     create_tables(spark, root, SCHEMAS)
     stream = read_stream(spark, source_folder, "doc STRING", pattern, max_files_per_trigger=max_files_per_trigger)
-    run_to_completion(stream, lambda df, i: append_customer_batch(spark, root, df, i), checkpoint)
+    run_to_completion(stream, lambda df, i: append_customer_batch(df.sparkSession, root, df, i), checkpoint)
 
 
 def customer_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -43,7 +43,7 @@ def load_line_stream(
     """Type every line of export ``spec`` arriving in ``source_folder``."""
     create_tables(spark, root, {spec.name: spec.schema, "quarantine": REJECTS_SCHEMA})
     stream = read_stream(spark, source_folder, "line STRING", pattern, max_files_per_trigger=max_files_per_trigger)
-    run_to_completion(stream, lambda df, i: append_line_batch(spark, root, spec, df, i), checkpoint)
+    run_to_completion(stream, lambda df, i: append_line_batch(df.sparkSession, root, spec, df, i), checkpoint)
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
