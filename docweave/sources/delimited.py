@@ -45,12 +45,14 @@ class TableSpec:
     """An export's name and its ``(column, type)`` pairs in file order.
 
     ``nullable`` names columns whose empty text is read as NULL instead of
-    making the line invalid; by default none are.
+    making the line invalid; by default none are.  ``sep`` is the single
+    character between fields.
     """
 
     name: str
     columns: tuple[tuple[str, str], ...]
     nullable: frozenset[str] = frozenset()
+    sep: str = "\t"
 
     @property
     def names(self) -> list[str]:
@@ -112,7 +114,7 @@ def scan_delimited(
 def _parsed(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Lines with their typed fields and a ``reason`` that is NULL for good
     lines: ``short`` for too few fields, else the first failing column."""
-    cut = lines.select("line", split_fields(F.col("line")).alias("_fields"))
+    cut = lines.select("line", split_fields(F.col("line"), spec.sep).alias("_fields"))
     values: list[Column] = []
     texts: list[Column] = []
     for position, (name, type_name) in enumerate(spec.columns):

@@ -208,3 +208,14 @@ def test_sink_client_documents_reads_back_what_was_written(spark, scratch):
     assert written.count() == 6
     assert written.where("account IS NULL").count() == 2
     assert written.where("disp.disp_id IS NULL").count() == 1
+
+
+def test_other_separators(spark, scratch):
+    from docweave.plans.bank import LOAN
+    from docweave.sources.delimited import TableSpec, parse_lines
+
+    spec = TableSpec(LOAN.name, LOAN.columns, sep="|")
+    lines = spark.createDataFrame([("30|100|1996-01-05|24000|24|1000|A",), ("31|100|1996-01-05|1|2|3|",)], "line STRING")
+    loaded = parse_lines(lines, spec)
+    assert [tuple(r)[:2] for r in loaded.good.collect()] == [(30, 100)]
+    assert [r.reason for r in loaded.rejects.collect()] == ["short"]
