@@ -7,7 +7,7 @@ fin_disp_cut AS (
   FROM fin_disp
 ),
 fin_disp_typed AS (
-  SELECT line, len(f) AS n_fields,
+  SELECT line, coalesce(len(f), 0) AS n_fields,
          CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS disp_id,
          CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS client_id,
          CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS account_id,

@@ -7,7 +7,7 @@ fin_district_cut AS (
   FROM fin_district
 ),
 fin_district_typed AS (
-  SELECT line, len(f) AS n_fields,
+  SELECT line, coalesce(len(f), 0) AS n_fields,
          CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS district_id,
          f[2] AS district_name,
          f[3] AS region,

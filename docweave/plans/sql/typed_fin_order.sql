@@ -7,7 +7,7 @@ fin_order_cut AS (
   FROM fin_order
 ),
 fin_order_typed AS (
-  SELECT line, len(f) AS n_fields,
+  SELECT line, coalesce(len(f), 0) AS n_fields,
          CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS order_id,
          CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS account_id,
          f[3] AS bank_to,

@@ -123,7 +123,8 @@ def _parsed(lines: DataFrame, spec: TableSpec) -> DataFrame:
             text = F.when(text != "", text)
             texts.append(text.alias("_text_" + name))
         values.append(typed(text, type_name).alias(name))
-    typed_rows = project_once(cut, F.col("line"), F.size("_fields").alias("_n"), *values, *texts)
+    n_fields = F.coalesce(F.size("_fields"), F.lit(0))
+    typed_rows = project_once(cut, F.col("line"), n_fields.alias("_n"), *values, *texts)
 
     failures: list[Column] = []
     for name, type_name in spec.columns:

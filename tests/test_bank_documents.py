@@ -219,3 +219,11 @@ def test_other_separators(spark, scratch):
     loaded = parse_lines(lines, spec)
     assert [tuple(r)[:2] for r in loaded.good.collect()] == [(30, 100)]
     assert [r.reason for r in loaded.rejects.collect()] == ["short"]
+
+
+def test_a_missing_line_is_short(spark):
+    from docweave.plans.bank import LOAN
+    from docweave.sources.delimited import parse_lines
+
+    lines = spark.createDataFrame([(None,), ("",)], "line STRING")
+    assert sorted(r.reason for r in parse_lines(lines, LOAN).rejects.collect()) == ["short", "short"]
