@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits and nothing else.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # After trimming: sign, digits with an optional point (one digit at least),
 # an optional exponent and an optional one-letter type suffix.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
 
 # Characters with code 32 or less, ignored at both ends of a number.
 _CONTROL_OR_SPACE = "".join(chr(code) for code in range(33))

@@ -13,13 +13,20 @@ from pyspark.sql import types as T
 DOCUMENT_DATE_PATTERN = "MMM d, yyyy h:mm:ss a"
 
 # Instant as written in the warehouse tables: "Wed Mar 01 00:00:00 UTC 2017".
-TABLE_INSTANT_PATTERN = "EEE MMM dd HH:mm:ss 'UTC' yyyy"
+TABLE_DAY_PATTERN = "EEE MMM dd"
 
 
-def _utc_wall_clock(instant: Column) -> Column:
-    """Shift ``instant`` so that rendering it in the session zone shows its
-    UTC wall-clock time."""
-    return F.to_utc_timestamp(instant, F.current_timezone())
+def _utc_parts(instant: Column) -> tuple[Column, Column]:
+    """The UTC day of ``instant`` and its time as ``HH:mm:ss``.
+
+    Both are counted from 1970, because a UTC time may not exist in the
+    session's zone, where clocks skip an hour.
+    """
+    seconds = F.unix_seconds(instant)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    second = F.pmod(seconds, F.lit(86400))
+    parts = (F.floor(second / 3600), F.pmod(F.floor(second / 60), F.lit(60)), F.pmod(second, F.lit(60)))
+    return day, F.format_string("%02d:%02d:%02d", *parts)
 
 
 def document_date_text(day: Column) -> Column:
@@ -30,12 +37,13 @@ def document_date_text(day: Column) -> Column:
 def table_instant_text(instant: Column) -> Column:
     """An instant as table text in UTC, to whole seconds (milliseconds are
     dropped), e.g. ``Thu Mar 06 04:05:06 UTC 1930``."""
-    return F.date_format(_utc_wall_clock(instant), TABLE_INSTANT_PATTERN)
+    day, time = _utc_parts(instant)
+    return F.when(instant.isNotNull(), F.concat_ws(" ", F.date_format(day, TABLE_DAY_PATTERN), time, F.lit("UTC"), F.date_format(day, "yyyy")))
 
 
 def utc_month(instant: Column) -> Column:
     """The UTC calendar month of an instant as ``yyyy-MM``."""
-    return F.date_format(_utc_wall_clock(instant), "yyyy-MM")
+    return F.date_format(_utc_parts(instant)[0], "yyyy-MM")
 
 
 def dates_as_document_text(df: DataFrame) -> DataFrame:

@@ -26,13 +26,21 @@ from pyspark.sql import functions as F
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 # Object id text: 24 hexadecimal digits in either case.
-_OBJECT_ID = r"^[0-9a-fA-F]{24}$"
+_OBJECT_ID = r"^[0-9a-fA-F]{24}\z"
 
 # Integer text inside {"$numberLong": ...}.
-_LONG_TEXT = r"^-?[0-9]+$"
+_LONG_TEXT = r"^-?[0-9]+\z"
 
-# An explicit zone at the end of an ISO-8601 text.
-_ISO_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# Milliseconds since 1970 of the first and the last instant of years 1 to 9999.
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+# An ISO-8601 day, optionally with a time, and that with a zone.
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_TIME = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+_ISO_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)"
+
+# Follows a document when its text is parsed, to show that nothing else does.
+_END = "end of document"
 
 
 def path(*keys: str) -> str:
@@ -41,8 +49,14 @@ def path(*keys: str) -> str:
 
 
 def parse_document(text: Column) -> Column:
-    """JSON text as a ``VARIANT``; NULL when the text is not JSON."""
-    return F.try_parse_json(text)
+    """JSON text as a ``VARIANT``; NULL when the text is not exactly one JSON
+    value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two elements of an array, and the second must follow at once.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def at(doc: Column, where: str) -> Column:
@@ -92,23 +106,35 @@ def long_at(doc: Column, where: str) -> Column:
     return F.coalesce(plain, wrapped)
 
 
+def plain_int_at(doc: Column, where: str) -> Column:
+    """A JSON integer as ``INT``; NULL for a wrapped one or out of range."""
+    return F.when(kind(at(doc, where)) == "BIGINT", F.try_variant_get(doc, where, "int"))
+
+
 def int_at(doc: Column, where: str) -> Column:
     """As :func:`long_at`, as ``INT``; NULL outside the 32-bit range."""
     number = long_at(doc, where)
     return F.when(number.between(_INT_MIN, _INT_MAX), number.cast("int"))
 
 
+def _instant(millis: Column) -> Column:
+    return F.when(millis.between(_FIRST_MILLIS, _LAST_MILLIS), F.timestamp_millis(millis))
+
+
 def instant_at(doc: Column, where: str) -> Column:
     """``{"$date": ...}`` as a ``TIMESTAMP`` (an instant).
 
     Milliseconds since 1970 UTC come as ``{"$numberLong": "<ms>"}``; an
-    ISO-8601 text without a zone is read as UTC.
+    ISO-8601 text without a zone is read as UTC, and a day without a time as
+    its midnight.  Anything else, and any year outside 1 to 9999, gives NULL.
     """
     date = where + '["$date"]'
     millis = string_at(doc, date + '["$numberLong"]')
-    from_millis = F.when(millis.rlike(_LONG_TEXT), F.timestamp_millis(millis.try_cast("bigint")))
+    from_millis = F.when(millis.rlike(_LONG_TEXT), _instant(millis.try_cast("bigint")))
     text = string_at(doc, date)
-    zoned = F.when(text.rlike(_ISO_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = F.when(text.rlike(rf"{_ISO_DAY}{_ISO_TIME}{_ISO_ZONE}\z"), text)
+    zoned = zoned.when(text.rlike(rf"{_ISO_DAY}{_ISO_TIME}\z"), F.concat(text, F.lit("Z")))
+    zoned = zoned.when(text.rlike(rf"{_ISO_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
     return F.coalesce(from_millis, zoned.try_cast("timestamp"))
 
 

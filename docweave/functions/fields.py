@@ -17,7 +17,7 @@ def split_fields(line: Column | str, sep: str = "\t") -> Column:
     """
     line = F.col(line) if isinstance(line, str) else line
     quoted = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(line, f"({quoted})+$", "")
+    stripped = F.regexp_replace(line, rf"({quoted})+\z", "")
     only_separators = (stripped == "") & (line != "")
     empty = F.array().cast("array<string>")
     return F.when(only_separators, empty).otherwise(F.split(stripped, quoted, -1))

@@ -144,9 +144,10 @@ def collect_children_in_parts(
     Meant for stores that bound the size of one document.  Each key first
     gets about ``ceil(count / max_elements)`` hash buckets from a per-key
     count (aggregated map-side); its rows are spread over them by a hash of
-    the whole row, so a key holding a third of all rows is collected by many
-    tasks.  Within a bucket, rows are numbered to cut it into parts that
-    never exceed the bound, and the parts of a key are then numbered.
+    the whole row and dealt out by key and bucket, so a key holding a third
+    of all rows is collected by many tasks.  Within a bucket, rows are
+    numbered to cut it into parts that never exceed the bound.  The parts of
+    a key are numbered from the sizes of its buckets, without moving a list.
     Together the parts hold every row exactly once.
     """
     columns = list(fields or child.columns)
@@ -157,11 +158,17 @@ def collect_children_in_parts(
         *[child[c] for c in child.columns],
         F.pmod(F.xxhash64(*[child[c] for c in child.columns]), buckets).alias("_bucket"),
     )
+    sizes = bucketed.groupBy(key, "_bucket").agg(F.ceil(F.count(F.lit(1)) / F.lit(max_elements)).alias("_slices"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col(key).alias("_offset_key"), F.col("_bucket").alias("_offset_bucket"), F.coalesce(F.sum("_slices").over(before), F.lit(0)).alias("_before")
+    )
+    bucketed = bucketed.repartition(key, "_bucket")
     order = [F.col(c) for c in child.columns]
     within = Window.partitionBy(key, "_bucket").orderBy(*order)
     numbered = bucketed.withColumn("_slice", F.floor((F.row_number().over(within) - 1) / F.lit(max_elements)))
     parts = numbered.groupBy(key, "_bucket", "_slice").agg(
         F.collect_list(F.struct(*[F.col(c) for c in columns])).alias(name)
     )
-    per_key = Window.partitionBy(key).orderBy("_bucket", "_slice")
-    return parts.select(key, F.row_number().over(per_key).alias("part"), name)
+    numbered = parts.join(offsets, (parts[key] == offsets["_offset_key"]) & (parts["_bucket"] == offsets["_offset_bucket"]))
+    return numbered.select(key, (F.col("_before") + F.col("_slice") + 1).cast("int").alias("part"), name)

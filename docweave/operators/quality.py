@@ -24,10 +24,10 @@ def duplicate_keys(tables: Mapping[str, DataFrame], key: Mapping[str, str]) -> D
     """
     parts = []
     for source, df in tables.items():
-        grouped = df.groupBy(F.col(key[source]).alias("id")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct("line").alias("variants")
-        )
-        parts.append(grouped.where(F.col("rows") > 1).select(F.lit(source).alias("source"), "id", "rows", "variants"))
+        rows = df.select(F.col(key[source]).alias("id"), "line")
+        repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        variants = rows.join(repeated.select("id"), "id", "left_semi").groupBy("id").agg(F.count_distinct("line").alias("variants"))
+        parts.append(repeated.join(variants, "id").select(F.lit(source).alias("source"), "id", "rows", "variants"))
     return reduce(DataFrame.unionByName, parts)
 
 

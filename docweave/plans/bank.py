@@ -200,8 +200,9 @@ def client_documents(tables: BankTables, date_text: bool = True, sort: bool = Fa
 
 
 def amount_cents(amount: Column) -> Column:
-    """Money in whole cents: amount times 100, rounded half away from zero."""
-    return F.round(amount * 100).cast("bigint")
+    """Money in whole cents: amount times 100, rounded half away from zero.
+    An amount beyond 64 bits of cents counts as nothing."""
+    return F.coalesce(F.round(amount * 100).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def account_sizes(tables: BankTables) -> DataFrame:
@@ -287,14 +288,14 @@ def unnest_transactions(documents: DataFrame) -> DataFrame:
     return flat.select("client_id", "disp_id", "card_id", "transaction_id", "account_id", "trans_date", "amount")
 
 
-def document_transactions(tables: BankTables) -> DataFrame:
+def document_transactions(tables: BankTables, rows_per_part: int = 100_000) -> DataFrame:
     """The rows :func:`unnest_transactions` gives for :func:`client_documents`,
     computed without building any list: client rows joined to the
     transactions of their disposition's account.
 
-    A clearing account holding a large share of all transactions is one
-    skewed join key here, which adaptive execution splits across tasks,
-    rather than one huge list in a single row.
+    An account with more than ``rows_per_part`` transactions is cut into parts
+    by a hash of the transaction, and its client rows are repeated for each
+    part, so a clearing account is joined by many tasks.
     """
     rows = client_rows(tables).select(
         "client_id",
@@ -306,5 +307,12 @@ def document_transactions(tables: BankTables) -> DataFrame:
     trans = tables.trans.select(
         "transaction_id", "account_id", document_date_text(F.col("trans_date")).alias("trans_date"), "amount"
     )
-    joined = placed.join(trans, placed["_account_id"] == trans["account_id"])
+    counts = tables.trans.groupBy("account_id").agg(F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int").alias("_parts"))
+    large = counts.where("_parts > 1").withColumnRenamed("account_id", "_large")
+    parts = F.coalesce("_parts", F.lit(1))
+    placed = placed.join(large, placed["_account_id"] == large["_large"], "left")
+    placed = placed.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_large", "_parts")
+    trans = trans.join(large, trans["account_id"] == large["_large"], "left")
+    trans = trans.withColumn("_own", F.pmod(F.hash("transaction_id", "trans_date", "amount"), parts))
+    joined = placed.join(trans, (placed["_account_id"] == trans["account_id"]) & (placed["_part"] == trans["_own"]))
     return joined.select("client_id", "disp_id", "card_id", "transaction_id", "account_id", "trans_date", "amount")

@@ -8,6 +8,8 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from docweave.operators import quality
 from docweave.operators.nest import collect_children, collect_children_in_parts, embed_many
 from docweave.plans import bank
 from docweave.plans.bank import BANK_SPECS, DISTRICT, BankTables
-from docweave.session import fresh_path, run_together
+from docweave.session import cut_lineage, fresh_path, run_together
 from docweave.sources import store
 from docweave.sources.delimited import (
     TableSpec,
@@ -27,6 +29,7 @@ from docweave.sources.delimited import (
     load_delimited,
     read_lines,
     scan_delimited,
+    stage_export,
 )
 
 BANK_TABLE_NAMES = tuple(spec.name for spec in BANK_SPECS)
@@ -86,14 +89,20 @@ def transaction_dates(spark: SparkSession, base: str) -> DataFrame:
 def typed_rows(spec: TableSpec):
     """A job returning the good typed rows of export ``spec``."""
 
-    def job(spark: SparkSession, base: str) -> DataFrame:
-        return load_delimited(spark, base, spec).good
+    def job(spark: SparkSession, base: str, rejects_root: str | None = None) -> DataFrame:
+        loaded = stage_export(spark, base, spec)
+        store.replace(loaded.rejects, _rejects(rejects_root or fresh_path(spark, spec.name)))
+        return loaded.good
 
     job.__name__ = job.__qualname__ = f"typed_{spec.name}"
-    job.__doc__ = f"Good typed rows of {spec.name}; malformed lines are set aside."
+    job.__doc__ = f"Good typed rows of {spec.name}; malformed lines are written to ``rejects`` with their reason."
     return job
 
 
+def _rejects(root: str) -> store.Target:
+    return store.Target("parquet", f"{root.rstrip('/')}/rejects")
+
+
 load_districts = typed_rows(bank.DISTRICT)
 load_clients = typed_rows(bank.CLIENT)
 load_dispositions = typed_rows(bank.DISP)
@@ -104,34 +113,31 @@ load_orders = typed_rows(bank.ORDER)
 load_transactions = typed_rows(bank.TRANS)
 
 
-def rejected_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every malformed line of the eight exports with its table and reason."""
-    parts = [load_delimited(spark, base, spec).rejects for spec in BANK_SPECS]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+def rejected_lines(spark: SparkSession, base: str, target_root: str | None = None) -> DataFrame:
+    """Split every export into a table of typed rows and one shared
+    ``rejects`` table, and return the rejected lines with table and reason."""
+    root = target_root or fresh_path(spark, "landed")
+    write_bank_tables(spark, base, root)
+    return store.read(spark, _rejects(root), "source STRING, line STRING, reason STRING")
+
+
+def write_bank_tables(spark: SparkSession, base: str, root: str) -> None:
+    """Write the eight typed tables and the shared ``rejects`` table under
+    ``root``, replacing earlier contents.  Every export is parsed once."""
+    loaded = run_together(*[lambda spec=spec: stage_export(spark, base, spec) for spec in BANK_SPECS])
+    rejects = reduce(DataFrame.unionByName, [item.rejects for item in loaded])
+    run_together(
+        *[lambda s=s, x=x: store.replace(x.good, store.Target("parquet", f"{root.rstrip('/')}/{s.name}")) for s, x in zip(BANK_SPECS, loaded)],
+        lambda: store.replace(rejects, _rejects(root)),
+    )
 
 
 def land_bank_tables(spark: SparkSession, base: str, target_root: str | None = None) -> DataFrame:
     """Write the eight typed tables and one shared ``rejects`` table under
     ``target_root``, replacing earlier contents, and return per export the
-    number of rows in its typed table and in the rejects table.
-
-    Each typed table and the shared rejects table is its own write job, and
-    the nine jobs are submitted together.  The rejects job parses the
-    exports a second time: re-reading the columnar source is cheaper than
-    keeping all parsed lines on local disk for it.
-    """
+    number of rows in its typed table and in the rejects table."""
     root = (target_root or fresh_path(spark, "landed")).rstrip("/")
-
-    def land(spec: TableSpec):
-        return lambda: store.replace(load_delimited(spark, base, spec).good, store.Target("parquet", f"{root}/{spec.name}"))
-
-    run_together(
-        *[land(spec) for spec in BANK_SPECS],
-        lambda: store.replace(rejected_lines(spark, base), store.Target("parquet", f"{root}/rejects")),
-    )
+    write_bank_tables(spark, base, root)
     return landed_counts(spark, root)
 
 
@@ -155,6 +161,11 @@ def landed_counts(spark: SparkSession, root: str) -> DataFrame:
 # Nesting ---------------------------------------------------------------------
 
 
+def _good(spark: SparkSession, base: str, *specs: TableSpec) -> list[DataFrame]:
+    """The good rows of just the exports that a job needs."""
+    return [load_delimited(spark, base, spec).good for spec in specs]
+
+
 def collect_loans(spark: SparkSession, base: str) -> DataFrame:
     """Valid loans grouped into one list per account id."""
     return collect_children(load_delimited(spark, base, bank.LOAN).good, "account_id", "loan")
@@ -180,8 +191,8 @@ def account_transaction_parts(spark: SparkSession, base: str, max_elements: int
 
 def embed_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Accounts with their list of transactions (empty when none)."""
-    tables = _tables(spark, base)
-    return embed_many(tables.accounts, tables.trans, "account_id", "transaction")
+    accounts, children = _good(spark, base, bank.ACCOUNT, bank.TRANS)
+    return embed_many(accounts, children, "account_id", "transaction")
 
 
 def account_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -194,32 +205,31 @@ def account_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def embed_loans(spark: SparkSession, base: str) -> DataFrame:
     """Accounts with their list of loans (empty when none)."""
-    tables = _tables(spark, base)
-    return embed_many(tables.accounts, tables.loans, "account_id", "loan")
+    accounts, children = _good(spark, base, bank.ACCOUNT, bank.LOAN)
+    return embed_many(accounts, children, "account_id", "loan")
 
 
 def embed_orders(spark: SparkSession, base: str) -> DataFrame:
     """Accounts with their list of standing orders (empty when none)."""
-    tables = _tables(spark, base)
-    return embed_many(tables.accounts, tables.orders, "account_id", "order")
+    accounts, children = _good(spark, base, bank.ACCOUNT, bank.ORDER)
+    return embed_many(accounts, children, "account_id", "order")
 
 
 def embed_disposition(spark: SparkSession, base: str) -> DataFrame:
     """Clients with one disposition record per row (empty when none)."""
-    tables = _tables(spark, base)
-    return bank.embed_disposition(tables.clients, tables.disps)
+    return bank.embed_disposition(*_good(spark, base, bank.CLIENT, bank.DISP))
 
 
 def embed_card(spark: SparkSession, base: str) -> DataFrame:
     """Client rows with their disposition's card record (empty when none)."""
-    return bank.client_rows(_tables(spark, base)).select("client_id", "disp", "card")
+    clients, disps, cards = _good(spark, base, bank.CLIENT, bank.DISP, bank.CARD)
+    return bank.embed_card(bank.embed_disposition(clients, disps), cards).select("client_id", "disp", "card")
 
 
 def join_on_nested_key(spark: SparkSession, base: str) -> DataFrame:
     """Client rows joined to accounts by the nested ``disp.account_id``."""
-    tables = _tables(spark, base)
-    rows = bank.embed_disposition(tables.clients, tables.disps)
-    joined = bank.join_on_nested_key(rows, tables.accounts)
+    clients, disps, accounts = _good(spark, base, bank.CLIENT, bank.DISP, bank.ACCOUNT)
+    joined = bank.join_on_nested_key(bank.embed_disposition(clients, disps), accounts)
     return joined.select("client_id", F.col("disp.disp_id").alias("disp_id"), "account")
 
 
@@ -336,9 +346,10 @@ def dropped_children(spark: SparkSession, base: str) -> DataFrame:
     """
     t = _tables(spark, base)
     placed_disps = t.disps.join(t.clients.select("client_id"), "client_id", "left_semi")
-    placed_accounts = t.accounts.join(
-        placed_disps.select("account_id"), "account_id", "left_semi"
-    ).select("account_id")
+    placed_disps = cut_lineage(placed_disps.select("disp_id", "account_id"))
+    placed_accounts = cut_lineage(
+        t.accounts.join(placed_disps.select("account_id"), "account_id", "left_semi").select("account_id").distinct()
+    )
     disp_keys = placed_disps.select("disp_id")
 
     def orphans(df: DataFrame, source: str, id_col: str, parent: str | None, keys: DataFrame | None, key: str):
@@ -408,11 +419,10 @@ def district_documents(
     """Load the district export, set malformed lines aside, append the
     documents to ``test.districts`` and return the documents written."""
     root = store_root or fresh_path(spark, "store")
-    loaded = load_delimited(spark, base, DISTRICT)
-    store.append(loaded.rejects, store.Target("parquet", f"{rejects_root or root}/rejects"))
-    target = district_collection(root)
-    store.append(loaded.good, target)
-    return store.read(spark, target, DISTRICT.schema)
+    loaded = stage_export(spark, base, DISTRICT)
+    store.append(loaded.rejects, _rejects(rejects_root or root))
+    store.append(loaded.good, district_collection(root))
+    return loaded.good
 
 
 def sink_client_documents(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
@@ -424,13 +434,17 @@ def sink_client_documents(spark: SparkSession, base: str, store_root: str | None
     return store.read(spark, target, documents.schema)
 
 
+# The client id is the first key of every client document.
+CLIENT_ID_FIRST = r'^\{"client_id":(-?[0-9]+)'
+
+
 def export_client_documents(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Write the client documents as JSON Lines into ``folder`` (replacing its
     files) and return each written text with its client id."""
     target = store.Target("json", folder or fresh_path(spark, "client-documents"))
     store.replace(client_documents(spark, base), target)
     texts = spark.read.schema("value STRING").text(target.path)
-    return texts.select(F.get_json_object("value", "$.client_id").cast("int").alias("client_id"), F.col("value").alias("json"))
+    return texts.select(F.regexp_extract("value", CLIENT_ID_FIRST, 1).cast("int").alias("client_id"), F.col("value").alias("json"))
 
 
 def bank_documents_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from docweave.functions import extjson as X
 from docweave.functions.dates import table_instant_text, utc_month
 from docweave.operators.nest import embed_many
-from docweave.operators.spread import spread
 from docweave.operators.unnest import fan_out
 from docweave.plans import insurance as I
 from docweave.session import cut_lineage, fresh_path, run_together
@@ -27,15 +26,13 @@ def read_collection(spark: SparkSession, base: str, fmt: str = "parquet") -> Dat
     """The raw document texts, one per row, in column ``doc``.
 
     ``fmt="text"`` reads JSON Lines files instead of a table.  Every split
-    of the source is read; nothing is skipped or de-duplicated.  A
-    collection that arrives in fewer splits than the cluster has cores is
-    spread over them before it is decoded.
+    of the source is read; nothing is skipped or de-duplicated.
     """
     if fmt == "text":
         docs = spark.read.schema("value STRING").text(base).select(F.col("value").alias("doc"))
     else:
         docs = spark.read.schema("doc STRING").format(fmt).load(f"{base.rstrip('/')}/{COLLECTION}.{fmt}")
-    return spread(docs)
+    return docs
 
 
 def decoded(spark: SparkSession, base: str) -> DataFrame:
@@ -54,9 +51,12 @@ def scan_documents(spark: SparkSession, base: str) -> DataFrame:
     return I.scanned(decoded(spark, base))
 
 
-def validate_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with its customer id, validity and reason."""
-    return I.validation(decoded(spark, base))
+def validate_documents(spark: SparkSession, base: str, rejects_root: str | None = None) -> DataFrame:
+    """Every document with its customer id, validity and reason.  The invalid
+    ones are written to ``rejects`` with their raw text."""
+    checked = decoded(spark, base)
+    store.replace(I.invalid(checked), store.Target("parquet", f"{rejects_root or fresh_path(spark, 'invalid')}/rejects"))
+    return I.validation(checked)
 
 
 def invalid_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -77,7 +77,7 @@ def typed_root_fields(spark: SparkSession, base: str) -> DataFrame:
     v = F.col("_v")
     values = {
         "oid": ("_id", X.object_id_at(v, X.path("_id"))),
-        "region": ("region", X.int_at(v, X.path("region"))),
+        "region": ("region", X.plain_int_at(v, X.path("region"))),
         "cell": ("cell", X.long_at(v, X.path("cell"))),
         "yob": ("yob", X.instant_at(v, X.path("yob"))),
         "n_policies": ("policies", F.size(X.elements_at(v, X.path("policies"))).cast("int")),
@@ -133,17 +133,18 @@ def write_customer_tables(
     in the checkpoint folder, before the first table is replaced; the three
     tables are then derived from that one read and written together.
     Invalid documents never reach a table.  ``on_error`` says what else
-    happens to them: ``quarantine`` (default) appends them to ``rejects``
-    with raw text and reason, ``drop`` leaves them out, and ``fail`` stops
+    happens to them: ``quarantine`` (default) puts them into ``rejects``
+    with raw text and reason, in place of those of an earlier run, ``drop`` leaves them out, and ``fail`` stops
     the job before any table is touched, with the first reason in the error.
     """
-    checked = cut_lineage(documents)
+    kept_text = F.when(F.col(I.REASON).isNotNull(), F.col("doc"))
+    checked = cut_lineage(documents.withColumn("doc", kept_text))
     if on_error == "fail":
         bad = I.invalid(checked).select("customerid", "reason").take(1)
         if bad:
             raise ValueError(f"invalid customer document {bad[0]['customerid']}: {bad[0]['reason']}")
     elif on_error == "quarantine":
-        store.append(I.invalid(checked), store.Target("parquet", f"{rejects_root or warehouse_root}/rejects"))
+        store.replace(I.invalid(checked), store.Target("parquet", f"{rejects_root or warehouse_root}/rejects"))
     elif on_error != "drop":
         raise ValueError(f"unknown error policy: {on_error}")
     tables = fan_out(I.valid(checked), I.TABLE_BUILDERS)

@@ -10,32 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Return the shared folder the cluster names for checkpoints.
+    """Return the shared folder the cluster names in ``spark.checkpoint.dir``
+    (or the context's checkpoint directory).
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory).  Only when neither is set, as in a bare local
-    session, a fresh local folder is created and registered, so that
-    ``DataFrame.checkpoint`` works.
+    A session that runs everything inside one process (master ``local``) may
+    leave it unset and gets a new temporary folder.  Any other session gets an
+    error, because its executors would not see each other's files.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        context = spark.sparkContext
-    except Exception:
-        # Remote sessions have no context; their server applies the setting.
-        context = None
-    if configured:
-        if context is not None and not context.getCheckpointDir():
-            context.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = context.getCheckpointDir() if context is not None else None
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="docweave-")
-    if context is not None:
-        context.setCheckpointDir(local)
-    else:
-        spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not configured:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="docweave-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    return configured.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -44,14 +33,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and return it.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where one input feeds several writes, or where a later overwrite
-    would otherwise read the files it replaces.  The checkpoint survives the
-    loss of executors, unlike a cache.
+    would otherwise read the files it replaces.  The table survives the loss
+    of executors, unlike a cache, and readers take only the columns they use.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_together(*tasks):

@@ -8,7 +8,7 @@ Nothing is inferred, and no row is dropped silently.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from docweave.functions.casts import typed
 from docweave.functions.fields import field, split_fields
 from docweave.operators.project import project_once
-from docweave.operators.spread import spread
+from docweave.session import cut_lineage
 
 _SPARK_TYPES = {
     "int": T.IntegerType(),
@@ -80,15 +80,13 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", column: str
 
     ``fmt="parquet"`` reads a table holding one line per row in ``column``;
     ``fmt="text"`` reads plain text files, one row per line.  No header,
-    quote or escape handling is done and no line is skipped.  An export
-    that arrives in fewer splits than the cluster has cores is spread over
-    them before it is parsed.
+    quote or escape handling is done and no line is skipped.
     """
     if fmt == "text":
         lines = spark.read.schema("value STRING").text(path).select(F.col("value").alias("line"))
     else:
         lines = spark.read.schema(f"`{column}` STRING").format(fmt).load(path).select(F.col(column).alias("line"))
-    return spread(lines)
+    return lines
 
 
 def export_path(base: str, table: str, fmt: str = "parquet") -> str:
@@ -142,6 +140,16 @@ def _parsed(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return typed_rows.withColumn("reason", reason)
 
 
+def stage_export(spark: SparkSession, base: str, spec: TableSpec, fmt: str = "parquet") -> Loaded:
+    """Load export ``spec.name`` by parsing it once into a staged table, from
+    which both outputs are then read.  Raw lines are staged only for rejects."""
+    parsed = _parsed(read_lines(spark, export_path(base, spec.name, fmt), fmt), spec)
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    staged = cut_lineage(parsed.select(*spec.names, line, "reason"))
+    rejects = staged.where("reason is not null").select(F.lit(spec.name).alias("source"), "line", "reason")
+    return Loaded(good=staged.where("reason is null").select(*spec.names), rejects=rejects)
+
+
 def parse_lines(lines: DataFrame, spec: TableSpec, keep_line: bool = False) -> Loaded:
     """Type the raw ``line`` column of ``lines`` by ``spec``.
 
@@ -184,16 +192,3 @@ def load_delimited(
         checked = parsed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message)))
         return Loaded(checked.select(*spec.names, *(["line"] if keep_line else [])), loaded.rejects.limit(0))
     raise ValueError(f"unknown error policy: {on_error}")
-
-
-def load_many(
-    spark: SparkSession, base: str, specs: Mapping[str, TableSpec] | Sequence[TableSpec], fmt: str = "parquet"
-) -> dict[str, Loaded]:
-    """Load several exports under ``base``; keyed by export name."""
-    items = specs.values() if isinstance(specs, Mapping) else specs
-    return {spec.name: load_delimited(spark, base, spec, fmt) for spec in items}
-
-
-def all_rejects(loaded: Mapping[str, Loaded]) -> DataFrame:
-    """The rejected lines of several loads as one table."""
-    return reduce(DataFrame.unionByName, [item.rejects for item in loaded.values()])

@@ -72,11 +72,19 @@ def _writer(df: DataFrame, target: Target, mode: str):
     return writer
 
 
+def _create_dataset(df: DataFrame, target: Target) -> None:
+    """Create the dataset that a named table belongs to, if it is missing."""
+    dataset, _, _ = target.table.rpartition(".")
+    if dataset:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {dataset}")
+
+
 def append(df: DataFrame, target: Target) -> None:
     """Append ``df``'s rows to ``target``.  A rerun appends again: nothing
     is replaced and no id is generated by this job."""
     writer = _writer(df, target, "append")
     if target.table:
+        _create_dataset(df, target)
         writer.saveAsTable(target.table)
     elif target.path:
         writer.save(target.path)
@@ -96,6 +104,7 @@ def replace(df: DataFrame, target: Target, isolate: bool = False) -> None:
         df = cut_lineage(df)
     writer = _writer(df, target, "overwrite")
     if target.table:
+        _create_dataset(df, target)
         writer.saveAsTable(target.table)
     elif target.path:
         writer.save(target.path)

@@ -30,10 +30,17 @@ def read_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Files arriving in ``folder`` (those matching ``pattern``) as a stream."""
+    """Files arriving in ``folder`` as a stream: all of them, or with
+    ``pattern`` those of the tables it names.
+
+    A table may be one file or a folder of part files.  A stream's path must
+    be a folder or a pattern, so a plain name is turned into a pattern that
+    matches only itself.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+        exact = pattern if any(c in pattern for c in "*?[{") else f"{pattern[:-1]}[{pattern[-1]}]"
+        folder = f"{folder.rstrip('/')}/{exact}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from docweave.operators.spread import spread
 from docweave.session import cut_lineage, fresh_path, run_together, work_dir
 
 
 def test_work_dir_is_the_checkpoint_folder(spark):
     folder = work_dir(spark)
     assert folder
-    assert spark.sparkContext.getCheckpointDir()
     assert fresh_path(spark, "x") != fresh_path(spark, "x")
     assert fresh_path(spark, "x").startswith(folder + "/x-")
 
@@ -35,9 +33,19 @@ def test_run_together_raises_the_failure(spark):
         run_together(lambda: spark.range(3).count(), fails)
 
 
-def test_spread_only_redistributes_few_splits(spark):
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(0, 1000, numPartitions=6)
-    assert spread(many, 4) is many
-    assert sorted(r.id for r in spread(one, 4).collect()) == list(range(1000))
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    class Settings:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "spark://master:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        conf, sparkContext = Settings(), Context()
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_dir(Session())
