@@ -56,7 +56,8 @@ def parse_document(text: Column) -> Column:
     of two elements of an array, and the second must follow at once.
     """
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
+    whole = F.filter(F.array(both), lambda v: F.try_variant_get(v, "$[1]", "string") == _END)
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
 def at(doc: Column, where: str) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from docweave.plans import bank_jobs, insurance_jobs
+from docweave.plans import bank, bank_jobs, insurance_jobs
+from docweave.sources.delimited import load_delimited
 
 
 def _plan(df) -> str:
@@ -40,7 +41,7 @@ def test_no_python_and_no_cartesian_product(spark, sf001, job):
 
 
 def test_line_parsing_is_not_repeated_in_filters(spark, sf001):
-    optimized = _optimized(bank_jobs.load_transactions(spark, sf001))
+    optimized = _optimized(load_delimited(spark, sf001, bank.TRANS).good)
     filters = [line for line in optimized.splitlines() if "Filter" in line]
     assert filters and all("split(" not in f and "regexp" not in f for f in filters)
     assert optimized.count("split(regexp_replace(line") == 1
