@@ -117,8 +117,9 @@ def embed_one(
     return joined.select(*[parent[c] for c in parent.columns], record.alias(name))
 
 
-def summarize_children(parts: Sequence[DataFrame], key: str, measures: Mapping[str, str]) -> DataFrame:
-    """Per ``key``, aggregate several child tables in a single shuffle.
+def summarize_children(parts: Sequence[DataFrame], key: str | Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """Per ``key`` (one column or several), aggregate several child tables in a
+    single shuffle.
 
     Each part holds ``key`` and some of the ``measures`` columns, already
     computed per child row (``1`` to count rows, cents to sum money...).  The
@@ -132,7 +133,7 @@ def summarize_children(parts: Sequence[DataFrame], key: str, measures: Mapping[s
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     functions = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
-    return stacked.groupBy(key).agg(*[functions[how](F.col(c)).alias(c) for c, how in measures.items()])
+    return stacked.groupBy(*([key] if isinstance(key, str) else key)).agg(*[functions[how](F.col(c)).alias(c) for c, how in measures.items()])
 
 
 def collect_children_in_parts(

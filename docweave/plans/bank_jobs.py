@@ -338,13 +338,18 @@ def dangling_dispositions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dropped_children(spark: SparkSession, base: str) -> DataFrame:
-    """Valid rows that no client document holds because a parent is missing.
+    """Valid rows that no client document holds because a parent is missing."""
+    return dropped_rows(_tables(spark, base))
+
+
+def dropped_rows(t: BankTables) -> DataFrame:
+    """The rows of ``t`` that no client document holds, as ``source``, ``id``
+    and ``parent_id``.
 
     A disposition is placed when its client exists; an account when a placed
     disposition names it; cards, loans, orders and transactions when their
     disposition or account is placed.
     """
-    t = _tables(spark, base)
     placed_disps = t.disps.join(t.clients.select("client_id"), "client_id", "left_semi")
     placed_disps = cut_lineage(placed_disps.select("disp_id", "account_id"))
     placed_accounts = cut_lineage(

@@ -32,14 +32,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and read it back.
+def cut_lineage(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder, in a new folder
+    that begins with ``name``, and read it back.
 
     Used where one input feeds several writes, or where a later overwrite
     would otherwise read the files it replaces.  The table survives the loss
     of executors, unlike a cache, and readers take only the columns they use.
     """
-    path = fresh_path(df.sparkSession, "staged")
+    path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
