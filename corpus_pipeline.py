@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from docweave.llm.decontaminate import contamination
 from docweave.llm.minmax_dedup import near_duplicates
 from docweave.llm.mixture import mix_sources
-from docweave.llm.staging import staged
 from docweave.llm.surrogates import pseudonymize
 from docweave.llm.weak_quality import classify
+from docweave.session import cut_lineage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,5 +61,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     written before the next one reads it."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = cut_lineage(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs

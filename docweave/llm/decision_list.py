@@ -15,8 +15,8 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm.staging import staged
 from docweave.llm.text_stats import with_repetition
+from docweave.session import cut_lineage
 
 STEPS = 16
 
@@ -82,7 +82,7 @@ def learn(labelled: DataFrame, features: list[str], most_rules: int = 6, longest
     nothing; without bad rows there are no rules.  Candidate thresholds are
     sixteen quantiles of each feature among the bad rows and among the good."""
     part = F.pmod(F.xxhash64(*features), F.lit(3))
-    rows = staged(labelled.where("bad in (0, 1)").select("bad", *features, part.alias("part")), "labelled")
+    rows = cut_lineage(labelled.where("bad in (0, 1)").select("bad", *features, part.alias("part")), "labelled")
     shares = [i / STEPS for i in range(1, STEPS)]
     marks = rows.groupBy("bad").agg(*[F.percentile_approx(f, shares).alias(f) for f in features]).collect()
     cuts = {f: sorted({c for r in marks for c in r[f]}) for f in features}
@@ -128,7 +128,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document in ``folder``: too short or repetitive ones fail,
     and the rules learned from the labelled documents judge the rest."""
-    measured = staged(measure(spark.read.parquet(f"{folder}/documents.parquet")), "measured")
+    measured = cut_lineage(measure(spark.read.parquet(f"{folder}/documents.parquet")), "measured")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("bad"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rules = learn(measured.where(~failed).join(labels, "doc_id"), FEATURES)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm.staging import staged
+from docweave.session import cut_lineage
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
@@ -71,7 +71,7 @@ def contamination(
     searched as one document.  An item without text has no passages; one
     without an id marks words but is not listed.  Other columns are ignored.
     """
-    windows = staged(_windows(benchmark, item_col, item_text_col).withColumn("key", F.xxhash64("window")), "windows")
+    windows = cut_lineage(_windows(benchmark, item_col, item_text_col).withColumn("key", F.xxhash64("window")), "windows")
     distinct = windows.select("key", "window").distinct()
     step = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
     parts = distinct.select("key", "window", step.alias("size"), F.explode(F.sequence(F.lit(0), F.size("window") - step)).alias("offset"))
@@ -79,14 +79,14 @@ def contamination(
     for size in range(2, SHINGLE_WORDS + 1):
         cells = ", ".join(f"get(window, offset + {k})" for k in range(size))
         parts = parts.withColumn("shingle", F.when(F.col("size") == size, F.expr(f"xxhash64({cells})")).otherwise(F.col("shingle")))
-    parts = staged(parts, "shingles")
+    parts = cut_lineage(parts, "shingles")
 
     sizes = sorted(r[0] for r in parts.select("size").distinct().collect())
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("w"))
     found = F.flatten(F.array(*[_spots(n, _bitmap(parts.where(F.col("size") == n))) for n in sizes])) if sizes else None
     spots = "array<struct<at:int,size:int,shingle:bigint,first:int,near:array<string>>>"
     kept = F.lit(None).cast(spots) if found is None else found.cast(spots)
-    scanned = staged(texts.select("id", F.size("w").cast("long").alias("n_words"), kept.alias("spots")), "spots")
+    scanned = cut_lineage(texts.select("id", F.size("w").cast("long").alias("n_words"), kept.alias("spots")), "spots")
 
     seen = scanned.select("id", F.explode("spots").alias("s")).select("id", "s.*")
     counts = seen.groupBy("size", "shingle").agg(F.count("*").alias("n"))
@@ -97,7 +97,7 @@ def contamination(
     inside = (start >= F.col("first")) & (F.size("near") >= start - F.col("first") + F.size("window"))
     same = F.expr("slice(near, at - offset - first + 1, size(window)) = window")
     hits = seen.join(rarest.select("key", "p.*"), ["size", "shingle"]).where(F.when(inside, same).otherwise(False))
-    hits = staged(hits.select("id", "key", start.alias("start"), F.size("window").alias("length")), "hits")
+    hits = cut_lineage(hits.select("id", "key", start.alias("start"), F.size("window").alias("length")), "hits")
 
     covered = hits.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("s"))
     covered = covered.select(

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm.components import connected_components
 from docweave.llm.shingles import mix, shingle_sets
-from docweave.llm.staging import staged
+from docweave.operators.components import connected_components
+from docweave.session import cut_lineage
 
 PERMUTATIONS = 64
 SLICE = 4096
@@ -88,7 +88,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    signed = staged(
+    signed = cut_lineage(
         texts.mapInArrow(_signatures, f"id {kind}, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"),
         "signatures",
     )
@@ -98,11 +98,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands = usable.join(classes.select(F.col("rep").alias("id")).distinct(), "id", "left_semi")
     bands = bands.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    buckets = staged(bands.join(shared.select("bucket"), "bucket"), "buckets")
+    buckets = cut_lineage(bands.join(shared.select("bucket"), "bucket"), "buckets")
     alike = texts.join(buckets.select("id").distinct(), "id", "left_semi")
-    sets = staged(alike.mapInArrow(_sets, f"id {kind}, shingles array<bigint>"), "sets")
+    sets = cut_lineage(alike.mapInArrow(_sets, f"id {kind}, shingles array<bigint>"), "sets")
 
-    links = staged(_leader_links(buckets, sets, percent), "links")
+    links = cut_lineage(_leader_links(buckets, sets, percent), "links")
     rest = _open_links(buckets, connected_components(links), sets, percent)
     owner = connected_components(links.union(rest))
 

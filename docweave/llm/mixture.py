@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from docweave.llm.staging import staged
+from docweave.session import cut_lineage
 
 MOST_REPEATS = 3
 KNAPSACK_WORDS = 1 << 14
@@ -88,13 +88,13 @@ def mix_sources(
     source = F.col(source_col).cast("string")
     key = F.when(source.isNull(), "").otherwise(F.concat(F.lit("="), source))
     rows = docs.select(F.col(id_col).alias("id"), source.alias("source"), key.alias("source_key"), size.alias("size"))
-    rows = staged(rows.withColumn("draw", F.xxhash64(F.lit(seed), F.col("id").cast("string"))), "sizes")
+    rows = cut_lineage(rows.withColumn("draw", F.xxhash64(F.lit(seed), F.col("id").cast("string"))), "sizes")
     return _mix(rows, weights).withColumnRenamed("id", id_col)
 
 
 def _mix(rows: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     spark = rows.sparkSession
-    lengths = staged(rows.groupBy("source_key", "size").agg(F.count("*").alias("n")), "lengths")
+    lengths = cut_lineage(rows.groupBy("source_key", "size").agg(F.count("*").alias("n")), "lengths")
     sizes = {r[0][1:] if r[0] else None: r[1] for r in lengths.groupBy("source_key").agg(F.sum(F.col("n") * F.col("size"))).collect()}
     plan = []
     for name, target in share_targets(sizes, weights).items():
@@ -104,7 +104,7 @@ def _mix(rows: DataFrame, weights: tuple[float, ...]) -> DataFrame:
 
     fitted = lengths.join(plan.select("source_key", "budget"), "source_key")
     fitted = fitted.groupBy("source_key").applyInPandas(_fit, "source_key string, size long, n long, extra long")
-    cuts = _last_draws(rows, staged(fitted, "fitted"))
+    cuts = _last_draws(rows, cut_lineage(fitted, "fitted"))
     out = rows.join(cuts, ["source_key", "size"], "left").join(plan, "source_key")
     extra = F.when(F.col("draw") <= F.col("cut"), 1).otherwise(0)
     return out.select("id", "source", "size", "source_size", "target", (F.col("repeats") + extra).alias("copies"))

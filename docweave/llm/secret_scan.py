@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from docweave.llm.staging import staged
+from docweave.session import cut_lineage
 
 #: Kind, pattern, the group whose length counts and its least length.
 KNOWN = (
@@ -111,7 +111,7 @@ def random_tokens(tokens: DataFrame, rate: float = 0.05) -> DataFrame:
     tokens.
     """
     level = F.least(F.lit(LEVELS), F.floor(-4 * F.log10(F.greatest("p", F.lit(1e-12))))).cast("int")
-    tested = staged(randomness(tokens).withColumn("level", level).withColumn("range", F.floor(F.log2(F.length("token"))).cast("int")), "tested")
+    tested = cut_lineage(randomness(tokens).withColumn("level", level).withColumn("range", F.floor(F.log2(F.length("token"))).cast("int")), "tested")
     counts = tested.groupBy("range", "level").agg(F.count("*").alias("n"))
     by_range = Window.partitionBy("range")
     ranked = counts.withColumn("upto", F.sum("n").over(by_range.orderBy(F.desc("level")))).withColumn("all", F.sum("n").over(by_range))
@@ -130,7 +130,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     known = F.concat(*[_spans(*kind) for kind in KNOWN])
     token = F.transform(_spans("random", TOKEN, 0, 20), lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop")))
-    rows = staged(rows.select("id", known.alias("known"), _texts(token).alias("tokens")), "spans")
+    rows = cut_lineage(rows.select("id", known.alias("known"), _texts(token).alias("tokens")), "spans")
     free = "not exists(known, k -> k.start < t.stop and t.start < k.stop)"
     tokens = rows.select("id", F.explode(F.expr(f"filter(tokens, t -> {free})")).alias("t")).select("id", "t.*")
     mixed = F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm.staging import staged
+from docweave.session import cut_lineage
 
 MALE = r"Mr|Herr|Monsieur|Señor|Sr|господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
@@ -100,7 +100,7 @@ def assign(identities: DataFrame, key: str) -> DataFrame:
         if done is not None:
             first = first.join(done, ["kind", "surrogate"], "left_anti")
         won = drawn.join(first, ["kind", "surrogate"], "left").withColumn("won", F.coalesce(F.col("seed") == F.col("first"), F.lit(False)))
-        won = staged(won.select("kind", "identity", "surrogate", "won"), "surrogates")
+        won = cut_lineage(won.select("kind", "identity", "surrogate", "won"), "surrogates")
         fresh = won.where("won").drop("won")
         done = fresh if done is None else done.union(fresh)
         open_ones = won.where("not won").select("kind", "identity")
@@ -134,11 +134,11 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    mentions = staged(rows.select("id", F.explode(F.array_distinct(found)).alias("mention")), "mentions")
+    mentions = cut_lineage(rows.select("id", F.explode(F.array_distinct(found)).alias("mention")), "mentions")
     known = mentions.select("mention").distinct().withColumn("kind", _kind(F.col("mention")))
-    known = staged(known.withColumn("identity", _identity()), "known")
+    known = cut_lineage(known.withColumn("identity", _identity()), "known")
     chosen = assign(known.select("kind", "identity").distinct(), key)
-    values = staged(known.join(chosen, ["kind", "identity"]).select("mention", _rendered().alias("value")), "values")
+    values = cut_lineage(known.join(chosen, ["kind", "identity"]).select("mention", _rendered().alias("value")), "values")
     replaced = mentions.join(values, "mention").groupBy(F.col("id").alias("of"))
     replaced = replaced.agg(F.map_from_entries(F.collect_set(F.struct("mention", "value"))).alias("values"))
 

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm.staging import staged
+from docweave.session import cut_lineage
 
 FEATURES = ["length", "host_length", "depth", "digits", "hyphens", "labels", "parameters", "entropy", "suffix_blocked"]
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -69,7 +69,7 @@ def judge(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col: str =
     """
     host, path = split_url(F.col(url_col).cast("string"))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), host.alias("host"), path.alias("path"))
-    rows = staged(_measured(rows.withColumn("match", matching_rule(rules, F.col("host"), F.col("path")))), "urls")
+    rows = cut_lineage(_measured(rows.withColumn("match", matching_rule(rules, F.col("host"), F.col("path")))), "urls")
     blocked = (F.col("match.verdict") == "block").cast("double")
     ruled = rows.where("match is not null").withColumn("label", blocked)
     suffixes = ruled.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"))
@@ -83,7 +83,7 @@ def judge(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col: str =
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
     share = min(1.0, sample_rows / sum(verdicts.values()))
     drawn = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20)
-    sample = staged(vectors.where(F.col("match").isNotNull() & drawn).select(blocked.alias("label"), "features"), "sample")
+    sample = cut_lineage(vectors.where(F.col("match").isNotNull() & drawn).select(blocked.alias("label"), "features"), "sample")
     trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7, cacheNodeIds=False).fit(sample.coalesce(4))
     judged = trees.transform(vectors)
     learned = F.when(vector_to_array("probability")[1] >= 0.5, "block").otherwise("allow")

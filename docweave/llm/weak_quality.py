@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.llm.shingles import mix, word_batches
-from docweave.llm.staging import staged
+from docweave.session import cut_lineage
 
 BUCKETS = 1024
 VOTERS = ("marks", "capitals", "repeated words", "repeated pairs", "word ends", "sentences")
@@ -127,7 +127,7 @@ def classify(docs: DataFrame, text_col: str = "text", sample_rows: int = 5000, l
     text = F.col(text_col).cast("string")
     worded = text.rlike(r"[^\x20\x09-\x0D]")
     texts = docs.where(worded).select(F.xxhash64(text).alias("draw"), text.alias("text"))
-    voted = staged(texts.mapInArrow(_votes, "draw bigint, votes int"), "votes")
+    voted = cut_lineage(texts.mapInArrow(_votes, "draw bigint, votes int"), "votes")
     counted = voted.groupBy("votes").agg(F.count("*").alias("n")).orderBy("votes").collect()
     weights = np.zeros(BUCKETS + 1)
     if counted:
