@@ -94,8 +94,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     usable = signed.where("n_shingles > 0 and id is not null")
     same = ["n_shingles", "set_a", "set_b"]
-    classes = usable.groupBy(*same).agg(F.min("id").alias("rep"))
-    bands = usable.join(classes.select(F.col("rep").alias("id")).distinct(), "id", "left_semi")
+    classes = cut_lineage(usable.groupBy(*same).agg(F.min("id").alias("rep")), "classes")
+    bands = usable.join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
     bands = bands.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     buckets = cut_lineage(bands.join(shared.select("bucket"), "bucket"), "buckets")
@@ -106,9 +106,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = _open_links(buckets, connected_components(links), sets, percent)
     owner = connected_components(links.union(rest))
 
-    members = signed.select("id", *same).join(classes, same, "left")
-    found = members.join(owner.toDF("rep", "component"), "rep", "left")
-    component = F.coalesce("component", "rep", "id")
+    # Components are settled per class, so copies are looked up once.  Classes are
+    # read from a table, which lets Spark split the rows of a very common text.
+    settled = classes.join(owner.toDF("rep", "component"), "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
+    found = signed.select("id", *same).join(settled, same, "left")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return found.select(
         F.col("id").alias(id_col),
         "n_shingles",

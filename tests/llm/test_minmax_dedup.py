@@ -50,6 +50,8 @@ def test_no_documents_and_rows_without_an_id(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
     nameless = docs.withColumn("doc_id", F.lit(None).cast("bigint"))
     assert [tuple(r) for r in near_duplicates(nameless).collect()] == [(None, 2, None, True)] * 2
+    mixed = {tuple(r) for r in near_duplicates(docs.union(nameless)).collect()}
+    assert mixed == {(0, 2, 0, True), (1, 2, 0, False), (None, 2, None, True)}
 
 
 def test_a_chain_is_one_component(spark):
