@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm.decontaminate import contamination
 from docweave.llm.minmax_dedup import near_duplicates
-from docweave.llm.mixture import mix_sources
+from docweave.llm.mixture import add_copies
 from docweave.llm.surrogates import pseudonymize
 from docweave.llm.weak_quality import classify
 from docweave.session import cut_lineage
@@ -43,8 +43,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the mix takes, with how often it takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id")
+    return add_copies(docs).where("copies > 0")
 
 
 STAGES = [

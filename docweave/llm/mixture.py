@@ -10,7 +10,7 @@ Which documents of a length are taken follows from a seeded hash of their ids.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -84,12 +84,27 @@ def mix_sources(
     is spread by source and length.  Documents that repeat an id are taken or
     left together.  Other columns are ignored.
     """
+    rows = _sized(docs, id_col, text_col, source_col, seed, F.col(id_col).alias("id"))
+    return _mix(rows, weights).select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies")
+
+
+def add_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[float, ...] = (1, 2, 3), seed: int = 7
+) -> DataFrame:
+    """Return ``docs`` with the ``copies`` of :func:`mix_sources` as a new last
+    column, which takes the place of one of that name.  Every row comes out
+    once, whether its id is null, repeated or unique."""
+    rows = _sized(docs, id_col, text_col, source_col, seed, F.struct("*").alias("row"))
+    return _mix(rows, weights).select(F.col("row").withField("copies", F.col("copies")).alias("row")).select("row.*")
+
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int, carried: Column) -> DataFrame:
+    """What the mix needs to know of each document, beside the column ``carried``."""
     size = F.regexp_count(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     source = F.col(source_col).cast("string")
     key = F.when(source.isNull(), "").otherwise(F.concat(F.lit("="), source))
-    rows = docs.select(F.col(id_col).alias("id"), source.alias("source"), key.alias("source_key"), size.alias("size"))
-    rows = cut_lineage(rows.withColumn("draw", F.xxhash64(F.lit(seed), F.col("id").cast("string"))), "sizes")
-    return _mix(rows, weights).withColumnRenamed("id", id_col)
+    draw = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
+    return cut_lineage(docs.select(carried, source.alias("source"), key.alias("source_key"), size.alias("size"), draw.alias("draw")), "sizes")
 
 
 def _mix(rows: DataFrame, weights: tuple[float, ...]) -> DataFrame:
@@ -107,7 +122,7 @@ def _mix(rows: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     cuts = _last_draws(rows, cut_lineage(fitted, "fitted"))
     out = rows.join(cuts, ["source_key", "size"], "left").join(plan, "source_key")
     extra = F.when(F.col("draw") <= F.col("cut"), 1).otherwise(0)
-    return out.select("id", "source", "size", "source_size", "target", (F.col("repeats") + extra).alias("copies"))
+    return out.withColumn("copies", F.col("repeats") + extra)
 
 
 def _last_draws(rows: DataFrame, fitted: DataFrame) -> DataFrame:

@@ -40,6 +40,16 @@ def test_a_mix_comes_near_its_targets(spark):
     assert mixture.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_the_mix_returns_each_row_once_whatever_its_id(spark):
+    docs = documents(spark, [sentence(i, 20) for i in range(40)])
+    docs = docs.withColumn("doc_id", F.expr("case when doc_id < 10 then null when doc_id < 20 then 7 else doc_id end"))
+    copies = {r.text: r.copies for r in mixture.add_copies(docs).collect()}
+    assert len(copies) == mixture.add_copies(docs).count() == 40
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    assert sorted((r.text, r.copies) for r in mixed) == sorted((t, n) for t, n in copies.items() if n)
+    assert {None, 7} <= {r.doc_id for r in mixed}
+
+
 def test_url_rules_win_and_trees_judge_the_rest(spark):
     hosts = ["a.example.net", "B.example.com", "x.org", "net", "deep.a.example.net:80"]
     urls = [f"http://{h}/{p}/{i}?q={i}#f" for i in range(40) for h in hosts for p in ("en", "de", "fr")]
