@@ -23,16 +23,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return classify(docs).where("quality_kept").select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as a struct ``row``, with a unique ``key``.  The table is
+    written, so that every later read finds the same keys."""
+    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "numbered")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one of smallest id, of each near-duplicate group."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, the one of smallest id, of each near-duplicate group.
+    Documents without an id come after all others."""
+    rows = _numbered(docs)
+    ids = rows.select("key", F.col("row.doc_id").alias("doc_id"))
+    members = near_duplicates(rows, "key", "row.text").select("key", "component_id").join(ids, "key")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that no benchmark item contaminates."""
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    found = contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), "key", "row.text")
+    return rows.join(found.where("contaminated").select("key"), "key", "left_anti").select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

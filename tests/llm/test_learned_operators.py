@@ -108,3 +108,15 @@ def test_the_pipeline_keeps_its_promises(spark, data_root, folder):
     assert done.columns == [*docs.columns, "copies"]
     assert 0 < done.count() < docs.count()
     assert done.select("text").distinct().count() == done.count()
+
+
+def test_copies_and_passages_go_whatever_their_id(spark, scratch):
+    text = [sentence(i) for i in range(6)]
+    rows = [(3, text[0]), (None, text[0]), (5, text[0]), (5, text[1]), (6, text[2]), (6, text[2]), (None, text[3]), (None, text[4]), (7, text[5]), (7, text[4])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()]
+    assert sorted(left, key=str) == sorted([(3, text[0]), (5, text[1]), (6, text[2]), (None, text[3]), (7, text[5]), (7, text[4])], key=str)
+
+    spark.createDataFrame([("a", text[3]), ("b", text[4])], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = [tuple(r) for r in corpus_pipeline.drop_benchmark_passages(spark, docs, scratch).collect()]
+    assert sorted(clean, key=str) == sorted([r for r in rows if r[1] not in text[3:5]], key=str)
