@@ -23,6 +23,7 @@ from docweave.session import cut_lineage
 PERMUTATIONS = 64
 SLICE = 4096
 BLOCK_SHINGLES = 1 << 17
+BLOCK_DOCUMENTS = 1 << 10
 _numbers = np.random.default_rng(20240229)
 _FACTORS = _numbers.integers(0, 1 << 63, (PERMUTATIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _numbers.integers(0, 1 << 63, (PERMUTATIONS, 1), np.uint64) * np.uint64(2)
@@ -131,25 +132,30 @@ def _leader_links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _open_links(buckets: DataFrame, owner: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Find the links between components that share a bucket.
+    """Find the links between components that share a bucket, comparing each
+    pair of the bucket's blocks in one step, wherever Spark places it."""
+    rows = _meetings(buckets, owner)
+    kind = rows.schema["id"].dataType.simpleString()
+    dealt = rows.join(sets, "id").repartition("meeting").sortWithinPartitions("meeting")
+    return dealt.select("meeting", "side", "id", "component", "shingles").mapInArrow(_compare_blocks(percent), f"a {kind}, b {kind}").distinct()
+
+
+def _meetings(buckets: DataFrame, owner: DataFrame) -> DataFrame:
+    """Cut the buckets that span several components into blocks, and list the
+    documents of each pair of blocks as one ``meeting``.
 
-    A bucket is cut into blocks of about ``BLOCK_SHINGLES`` shingles, and each
-    pair of blocks is compared in one step, wherever Spark places it.
+    A block has about ``BLOCK_SHINGLES`` shingles or ``BLOCK_DOCUMENTS``
+    documents, whichever is reached first: the memory for a comparison grows
+    with the square of the documents, however short they are.
     """
     rows = buckets.join(owner.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    spread = rows.groupBy("bucket").agg(
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
-    )
+    blocks = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
+    spread = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(blocks).cast("int").alias("blocks"))
     rows = rows.join(spread.where("low < high").select("bucket", "blocks"), "bucket")
     rows = rows.withColumn("own", F.pmod(F.hash("id"), "blocks"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meeting = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    rows = rows.select(meeting.alias("meeting"), F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "id", "component")
-    kind = rows.schema["id"].dataType.simpleString()
-    dealt = rows.join(sets, "id").repartition("meeting").sortWithinPartitions("meeting")
-    return dealt.select("meeting", "side", "id", "component", "shingles").mapInArrow(_compare_blocks(percent), f"a {kind}, b {kind}").distinct()
+    return rows.select(meeting.alias("meeting"), F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "id", "component")
 
 
 def _compare_blocks(percent: int):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from docweave.operators.components import connected_components
-from docweave.llm.minmax_dedup import near_duplicates, shared_shingles
+from docweave.llm.minmax_dedup import BLOCK_DOCUMENTS, _meetings, near_duplicates, shared_shingles
 from docweave.llm.shingles import shingle_sets
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
@@ -73,3 +73,14 @@ def test_words_end_at_texts_and_at_every_kind_of_space():
     texts = pa.array(["a\tb\x0bc\x0cd\re", "a b c d e", None, "A B C D E", "a\xa0b c d e"]).slice(0)
     sets = [s.tolist() for s in shingle_sets(texts)]
     assert sets[0] == sets[1] == sets[3] and sets[2] == [] and sets[4] != sets[1]
+
+
+def test_blocks_of_short_texts_are_bounded_and_all_meet(spark):
+    n = 5 * BLOCK_DOCUMENTS
+    buckets = spark.range(n).select("id", F.lit(6).cast("long").alias("n_shingles"), F.lit(1).cast("long").alias("bucket"))
+    rows = _meetings(buckets, spark.createDataFrame([], "node bigint, component bigint")).toPandas()
+    assert rows.groupby("meeting").size().max() < 2.5 * BLOCK_DOCUMENTS
+    met = np.zeros((n, n), bool)
+    for _, part in rows.groupby("meeting"):
+        met[np.ix_(part["id"], part["id"])] = True
+    assert met.all()
