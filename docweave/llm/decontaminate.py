@@ -67,8 +67,8 @@ def contamination(
     Returns one row per row of ``docs``: the id, ``n_words``, ``n_hit`` (words
     inside a passage), ``items`` (sorted ids of the items found, as text) and
     ``contaminated`` (at least one word in twenty is hit).  A null or wordless
-    text has no words and no hits.  Rows that share an id, or have none, are
-    searched as one document.  An item without text has no passages; one
+    text has no words and no hits.  Each row is searched on its own, whether
+    its id is unique or not.  An item without text has no passages; one
     without an id marks words but is not listed.  Other columns are ignored.
     """
     windows = cut_lineage(_windows(benchmark, item_col, item_text_col).withColumn("key", F.xxhash64("window")), "windows")
@@ -86,9 +86,10 @@ def contamination(
     found = F.flatten(F.array(*[_spots(n, _bitmap(parts.where(F.col("size") == n))) for n in sizes])) if sizes else None
     spots = "array<struct<at:int,size:int,shingle:bigint,first:int,near:array<string>>>"
     kept = F.lit(None).cast(spots) if found is None else found.cast(spots)
-    scanned = cut_lineage(texts.select("id", F.size("w").cast("long").alias("n_words"), kept.alias("spots")), "spots")
+    row = F.monotonically_increasing_id().alias("row")
+    scanned = cut_lineage(texts.select(row, "id", F.size("w").cast("long").alias("n_words"), kept.alias("spots")), "spots")
 
-    seen = scanned.select("id", F.explode("spots").alias("s")).select("id", "s.*")
+    seen = scanned.select("row", F.explode("spots").alias("s")).select("row", "s.*")
     counts = seen.groupBy("size", "shingle").agg(F.count("*").alias("n"))
     rarest = parts.join(counts, ["size", "shingle"]).groupBy("key").agg(
         F.min_by(F.struct("size", "shingle", "offset", "window"), F.struct("n", "shingle", "offset")).alias("p")
@@ -97,20 +98,19 @@ def contamination(
     inside = (start >= F.col("first")) & (F.size("near") >= start - F.col("first") + F.size("window"))
     same = F.expr("slice(near, at - offset - first + 1, size(window)) = window")
     hits = seen.join(rarest.select("key", "p.*"), ["size", "shingle"]).where(F.when(inside, same).otherwise(False))
-    hits = cut_lineage(hits.select("id", "key", start.alias("start"), F.size("window").alias("length")), "hits")
+    hits = cut_lineage(hits.select("row", "key", start.alias("start"), F.size("window").alias("length")), "hits")
 
-    covered = hits.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("s"))
+    covered = hits.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("s"))
     covered = covered.select(
-        F.col("id").alias("hit_id"),
+        "row",
         F.expr(
             "aggregate(s, named_struct('n', 0L, 'stop', 0), (a, x) -> named_struct("
             "'n', a.n + greatest(0, x.start + x.length - greatest(a.stop, x.start)), 'stop', greatest(a.stop, x.start + x.length)), a -> a.n)"
         ).alias("n_hit"),
     )
-    named = hits.select("id", "key").distinct().join(windows.select("key", "item").distinct(), "key")
-    named = named.groupBy(F.col("id").alias("item_doc")).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    marks = covered.join(named, F.col("hit_id").eqNullSafe(F.col("item_doc")), "left")
-    out = scanned.select("id", "n_words").join(marks, F.col("id").eqNullSafe(F.col("hit_id")), "left")
+    named = hits.select("row", "key").distinct().join(windows.select("key", "item").distinct(), "key")
+    named = named.groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    out = scanned.select("row", "id", "n_words").join(covered.join(named, "row", "left"), "row", "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return out.select(
         F.col("id").alias(id_col),

@@ -123,28 +123,29 @@ def _rendered() -> Column:
     return value.when(F.col("kind").isin("man", "woman"), titled).otherwise(F.col("surrogate"))
 
 
-def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace mail and IP addresses, card and phone numbers, and names after a
     title in every text.
 
     Returns ``docs`` with the text replaced, all other columns unchanged, and a
     new last column ``n_replaced``, which takes the place of one of that name.
     Texts without personal data, null and empty ones included, stay as they
-    are.  Equal mentions get equal surrogates in all rows, repeated ids or not.
+    are.  Equal mentions get equal surrogates in all rows.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")), "rows")
+    rows = rows.withColumn("text", F.col("row")[text_col].cast("string"))
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     mentions = cut_lineage(rows.select("id", F.explode(F.array_distinct(found)).alias("mention")), "mentions")
     known = mentions.select("mention").distinct().withColumn("kind", _kind(F.col("mention")))
     known = cut_lineage(known.withColumn("identity", _identity()), "known")
     chosen = assign(known.select("kind", "identity").distinct(), key)
     values = cut_lineage(known.join(chosen, ["kind", "identity"]).select("mention", _rendered().alias("value")), "values")
-    replaced = mentions.join(values, "mention").groupBy(F.col("id").alias("of"))
+    replaced = mentions.join(values, "mention").groupBy("id")
     replaced = replaced.agg(F.map_from_entries(F.collect_set(F.struct("mention", "value"))).alias("values"))
 
     between = F.split("text", ANY, -1)
     pieces = F.zip_with(between, found, lambda part, mention: F.concat(part, F.coalesce(F.col("values")[mention], mention, F.lit(""))))
-    joined = rows.join(replaced, F.col("id").eqNullSafe(F.col("of")), "left")
+    joined = rows.join(replaced, "id", "left")
     text = F.when(F.col("values").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
     count = F.when(F.col("values").isNull(), 0).otherwise(F.size(found))
     return joined.select(F.col("row").withField(f"`{text_col}`", text).withField("n_replaced", count).alias("row")).select("row.*")
