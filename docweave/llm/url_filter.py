@@ -63,7 +63,7 @@ def judge(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col: str =
     longest that fits, or null) and ``verdict`` (``allow`` or ``block``).
 
     Without a rule the trees decide, trained on about ``sample_rows`` of the
-    URLs that rules decide, drawn by a hash of the URL.  If these all have one
+    distinct URLs that rules decide, drawn by a hash of the URL.  If these all have one
     verdict it holds for all, and without any the verdict is ``allow``.  Null
     and malformed URLs have an empty host and path and are judged likewise.
     """
@@ -73,7 +73,7 @@ def judge(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col: str =
     blocked = (F.col("match.verdict") == "block").cast("double")
     ruled = rows.where("match is not null").withColumn("label", blocked)
     suffixes = ruled.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"))
-    verdicts = {r["label"]: r["count"] for r in ruled.groupBy("label").count().collect()}
+    verdicts = {r["label"] for r in ruled.select("label").distinct().collect()}
     out = [F.col("id").alias(id_col), "host", "path", F.col("match.rule").alias("rule")]
     if len(verdicts) < 2:
         only = "block" if 1.0 in verdicts else "allow"
@@ -81,9 +81,10 @@ def judge(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col: str =
 
     known = rows.join(suffixes, "suffix", "left").fillna(0.5, ["suffix_blocked"])
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
-    share = min(1.0, sample_rows / sum(verdicts.values()))
+    share = min(1.0, sample_rows / ruled.select("url").distinct().count())
     drawn = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20)
-    sample = cut_lineage(vectors.where(F.col("match").isNotNull() & drawn).select(blocked.alias("label"), "features"), "sample")
+    distinct = vectors.where(F.col("match").isNotNull() & drawn).dropDuplicates(["url"]).sortWithinPartitions("url")
+    sample = cut_lineage(distinct.select(blocked.alias("label"), "features"), "sample")
     trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7, cacheNodeIds=False).fit(sample.coalesce(4))
     judged = trees.transform(vectors)
     learned = F.when(vector_to_array("probability")[1] >= 0.5, "block").otherwise("allow")

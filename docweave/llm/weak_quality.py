@@ -71,9 +71,9 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(sum(v * 3**i for i, v in enumerate(votes)), x.tobytes()) for votes, x in describe(batch.column(0))]
+        rows = [(sum(v * 3**i for i, v in enumerate(votes)), x.tobytes()) for votes, x in describe(batch.column(1))]
         codes, features = zip(*rows) if rows else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(features, pa.binary())], names=["votes", "features"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.int32()), pa.array(features, pa.binary())], names=["draw", "votes", "features"])
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -121,8 +121,8 @@ def classify(docs: DataFrame, text_col: str = "text", sample_rows: int = 5000, l
     Returns ``docs`` with two more columns, which replace any of the same name:
     ``quality_score`` (0 to 1) and ``quality_kept`` (a score of ``least`` or
     more).  A null or wordless text scores 0.  The scorer is trained on about
-    ``sample_rows`` texts drawn by a hash of the text, so equal texts and
-    reruns get equal scores.
+    ``sample_rows`` distinct texts drawn by a hash of the text, so equal texts
+    and reruns get equal scores.
     """
     text = F.col(text_col).cast("string")
     worded = text.rlike(r"[^\x20\x09-\x0D]")
@@ -133,9 +133,9 @@ def classify(docs: DataFrame, text_col: str = "text", sample_rows: int = 5000, l
     if counted:
         codes, counts = np.array([r["votes"] for r in counted]), np.array([r["n"] for r in counted])
         good = estimate(codes[:, None] // 3 ** np.arange(len(VOTERS)) % 3, counts)
-        bound = int(min(1.0, sample_rows / counts.sum()) * (1 << 32))
-        drawn = texts.where(F.pmod(F.shiftrightunsigned("draw", 16), F.lit(1 << 32)) < bound).select("text")
-        sample = drawn.mapInArrow(_features, "votes int, features binary").toPandas()
+        bound = int(min(1.0, sample_rows / voted.select("draw").distinct().count()) * (1 << 32))
+        drawn = texts.where(F.pmod(F.shiftrightunsigned("draw", 16), F.lit(1 << 32)) < bound).dropDuplicates(["draw"])
+        sample = drawn.mapInArrow(_features, "draw bigint, votes int, features binary").toPandas().sort_values("draw")
         if len(sample):
             features = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(len(sample), BUCKETS)
             weights = fit(features, good[np.searchsorted(codes, sample["votes"])])

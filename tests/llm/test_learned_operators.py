@@ -120,3 +120,18 @@ def test_copies_and_passages_go_whatever_their_id(spark, scratch):
     spark.createDataFrame([("a", text[3]), ("b", text[4])], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
     clean = [tuple(r) for r in corpus_pipeline.drop_benchmark_passages(spark, docs, scratch).collect()]
     assert sorted(clean, key=str) == sorted([r for r in rows if r[1] not in text[3:5]], key=str)
+
+
+def test_samples_are_drawn_from_distinct_texts(spark):
+    copies = spark.range(500).select(F.lit(None).cast("string").alias("none"))
+    texts = spark.createDataFrame([("aa", "alpha beta gamma"), ("bb", "один два три"), ("bb", "четыре пять шесть")], "lang string, text string")
+    labels, _ = string_kernel.train(texts.crossJoin(copies), per_label=4)
+    assert labels == ["aa", "bb"]
+
+    docs = spark.createDataFrame([(sentence(1),), ("BUY $$$ NOW ### " * 20,)], "text string").crossJoin(copies)
+    scores = {r.quality_score for r in weak_quality.classify(docs, sample_rows=4).select("quality_score").distinct().collect()}
+    assert len(scores) == 2
+
+    urls = [(1, "http://a.net/x"), (2, "http://example.net/en/y"), (3, "http://b.org/z")]
+    pages = spark.createDataFrame(urls, "page_id bigint, url string").crossJoin(copies)
+    assert url_filter.judge(pages, sample_rows=4).count() == 1500
