@@ -13,20 +13,33 @@ from pyspark.sql import functions as F
 
 from docweave.session import cut_lineage
 
-MALE = r"Mr|Herr|Monsieur|Señor|Sr|господин"
-FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
+MALE = r"Mr|Mister|Herrn?|Monsieur|Señor|Sr|господин"
+FEMALE = r"Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|госпожа"
+RANK = r"Dra?|Doctor|Professor|Prof|доктор|профессор"
+RANKS = rf"(?:\.? (?:{RANK}))*"
+NAME = r"\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+
+#: Card numbers: 16 digits, and other lengths and groupings that count only if the check digit is right.
+CARD = r"\d{16}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4}|\d{13,15}|\d{17,19}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+#: Phone numbers with a country code; then without, in groups of 3-3-4 digits, in pairs after a zero, and after an area code with a zero.
+ABROAD = r"\+\d{1,3}[ .-]?(?:\(0\) ?)?(?:\(\d{2,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
+AT_HOME = (
+    r"(?:1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}"
+    r"|0\d(?:[ .-]\d{2}){4}|(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,4}"
+)
 
 #: Pattern of each kind of personal data.  Names are found by the title before them.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.){1,9}[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "card": r"(?<![\w+])(?:\d{16}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4})(?!\w)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4})(?!\w)",
-    "man": rf"(?<!\p{{L}})(?:{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
-    "woman": rf"(?<!\p{{L}})(?:{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "card": rf"(?<![\w+])(?:{CARD})(?!\w)",
+    "phone": rf"(?<!\w)(?:{ABROAD})(?!\w)|(?<!\w|\d[.,/-])(?:{AT_HOME})(?!\w|[.,/-]\d)",
+    "man": rf"(?<!\p{{L}})(?:{MALE}){RANKS}{NAME}",
+    "woman": rf"(?<!\p{{L}})(?:{FEMALE}){RANKS}{NAME}",
+    "person": rf"(?<!\p{{L}})(?:{RANK}){RANKS}{NAME}",
 }
 ANY = "|".join(KINDS.values())
-TITLE = rf"^(?:{MALE}|{FEMALE})\.? "
+TITLE = rf"^(?:{MALE}|{FEMALE}|{RANK}){RANKS}\.? "
 MOST_ATTEMPTS = 60
 
 #: Given names by gender and script, and the parts that surnames are made of.
@@ -36,16 +49,24 @@ GIVEN = {
     ("man", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Степан Тимур",
     ("woman", "cyrillic"): "Анна Вера Галина Дарья Елена Зоя Инна Ксения Лидия Мария Нина Ольга Полина Раиса Софья Юлия",
 }
+GIVEN |= {("person", script): f"{GIVEN['man', script]} {GIVEN['woman', script]}" for script in ("latin", "cyrillic")}
 SYLLABLES = {
     "latin": "ba be bo da de do fa fe fi ga ge ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se so ta te to va ve vi wa we za",
     "cyrillic": "ба бе бо ва ве во га го да де до жа за зо ка ко ла ле ло ма ме мо на не но па пе по ра ре ро са се со та те то ха",
 }
 ENDINGS = {("man", "latin"): "n", ("woman", "latin"): "n", ("man", "cyrillic"): "нов", ("woman", "cyrillic"): "нова"}
+ENDINGS |= {("person", script): ENDINGS["man", script] for script in ("latin", "cyrillic")}
 
 
 def _kind(mention: Column) -> Column:
-    kind = F.when(mention.contains("@"), "email").when(mention.rlike(r"^[+(]"), "phone").when(mention.rlike(r"^\d+\."), "ip")
-    return kind.when(mention.rlike(r"^\d"), "card").when(mention.rlike(rf"^(?:{FEMALE})\.? "), "woman").otherwise("man")
+    kind = F.when(mention.contains("@"), "email").when(mention.rlike(rf"^{KINDS['ip']}$"), "ip")
+    kind = kind.when(mention.rlike(r"^(?:\D*\d){13}") & mention.rlike(r"^\d"), "card").when(mention.rlike(r"^[+(\d]"), "phone")
+    return kind.when(mention.rlike(rf"^(?:{FEMALE})\.? "), "woman").when(mention.rlike(rf"^(?:{RANK})\.? "), "person").otherwise("man")
+
+
+def _confirmed() -> Column:
+    """False for digits that only look like a card number."""
+    return (F.col("kind") != "card") | (F.length("identity") == 16) | F.call_function("luhn_check", F.col("identity"))
 
 
 def _identity() -> Column:
@@ -120,7 +141,7 @@ def _rendered() -> Column:
     upper = (F.col("kind") == "email") & (F.col("mention") == F.upper("mention"))
     titled = F.concat(F.regexp_extract("mention", TITLE, 0), "surrogate")
     value = F.when(F.col("kind").isin("phone", "card"), F.expr(poured)).when(upper, F.upper("surrogate"))
-    return value.when(F.col("kind").isin("man", "woman"), titled).otherwise(F.col("surrogate"))
+    return value.when(F.col("kind").isin("man", "woman", "person"), titled).otherwise(F.col("surrogate"))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -137,7 +158,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     mentions = cut_lineage(rows.select("id", F.explode(F.array_distinct(found)).alias("mention")), "mentions")
     known = mentions.select("mention").distinct().withColumn("kind", _kind(F.col("mention")))
-    known = cut_lineage(known.withColumn("identity", _identity()), "known")
+    known = cut_lineage(known.withColumn("identity", _identity()).where(_confirmed()), "known")
     chosen = assign(known.select("kind", "identity").distinct(), key)
     values = cut_lineage(known.join(chosen, ["kind", "identity"]).select("mention", _rendered().alias("value")), "values")
     replaced = mentions.join(values, "mention").groupBy("id")
@@ -147,7 +168,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     pieces = F.zip_with(between, found, lambda part, mention: F.concat(part, F.coalesce(F.col("values")[mention], mention, F.lit(""))))
     joined = rows.join(replaced, "id", "left")
     text = F.when(F.col("values").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    count = F.when(F.col("values").isNull(), 0).otherwise(F.size(found))
+    count = F.when(F.col("values").isNull(), 0).otherwise(F.size(F.filter(found, lambda mention: F.map_contains_key("values", mention))))
     return joined.select(F.col("row").withField(f"`{text_col}`", text).withField("n_replaced", count).alias("row")).select("row.*")
 
 
