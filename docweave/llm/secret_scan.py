@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and other strings that look random.
 
 Known forms are assignments to names like ``password``, access keys and long
-hexadecimal runs.  Any other long token of letters and digits is tested for
+hexadecimal runs.  Any other long token that mixes digits, capitals or small letters is tested for
 randomness in the encoding it seems to use: are its characters equally
 frequent, do they switch between the halves of the alphabet as often as they
 should, and are neighbours unrelated?  Ordinary identifiers fail one of these.
@@ -133,7 +133,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = cut_lineage(rows.select("id", known.alias("known"), _texts(token).alias("tokens")), "spans")
     free = "not exists(known, k -> k.start < t.stop and t.start < k.stop)"
     tokens = rows.select("id", F.explode(F.expr(f"filter(tokens, t -> {free})")).alias("t")).select("id", "t.*")
-    mixed = F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]")
+    digit, lower, upper = (F.col("token").rlike(p) for p in ("[0-9]", "[a-z]", "[A-Z]"))
+    mixed = (digit & (lower | upper)) | (lower & upper)
     random = random_tokens(tokens.where(mixed)).groupBy(F.col("id").alias("of"))
     random = random.agg(F.collect_set(F.struct("start", "stop", F.lit("random").alias("kind"))).alias("random"))
     found = rows.join(random, F.col("id").eqNullSafe(F.col("of")), "left")
