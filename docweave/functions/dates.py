@@ -9,11 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Date at midnight as written in the client documents: "Jan 5, 1996 12:00:00 AM".
-DOCUMENT_DATE_PATTERN = "MMM d, yyyy h:mm:ss a"
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
-# Instant as written in the warehouse tables: "Wed Mar 01 00:00:00 UTC 2017".
-TABLE_DAY_PATTERN = "EEE MMM dd"
+
+def _name(names: tuple[str, ...], number: Column) -> Column:
+    return F.elt(number, *[F.lit(name) for name in names])
+
+
+def _year(day: Column) -> Column:
+    return F.substring_index(day.cast("string"), "-", 1)
 
 
 def _utc_parts(instant: Column) -> tuple[Column, Column]:
@@ -30,20 +35,26 @@ def _utc_parts(instant: Column) -> tuple[Column, Column]:
 
 
 def document_date_text(day: Column) -> Column:
-    """A date as document text, e.g. ``Jan 5, 1996 12:00:00 AM``."""
-    return F.date_format(day, DOCUMENT_DATE_PATTERN)
+    """A date as document text, e.g. ``Jan 5, 1996 12:00:00 AM``.
+
+    It is put together from the date's parts, because midnight may not exist
+    in the session's zone.
+    """
+    return F.concat(_name(MONTHS, F.month(day)), F.lit(" "), F.dayofmonth(day), F.lit(", "), _year(day), F.lit(" 12:00:00 AM"))
 
 
 def table_instant_text(instant: Column) -> Column:
     """An instant as table text in UTC, to whole seconds (milliseconds are
     dropped), e.g. ``Thu Mar 06 04:05:06 UTC 1930``."""
     day, time = _utc_parts(instant)
-    return F.when(instant.isNotNull(), F.concat_ws(" ", F.date_format(day, TABLE_DAY_PATTERN), time, F.lit("UTC"), F.date_format(day, "yyyy")))
+    number = F.lpad(F.dayofmonth(day).cast("string"), 2, "0")
+    parts = [_name(WEEKDAYS, F.dayofweek(day)), _name(MONTHS, F.month(day)), number, time, F.lit("UTC"), _year(day)]
+    return F.when(instant.isNotNull(), F.concat_ws(" ", *parts))
 
 
 def utc_month(instant: Column) -> Column:
     """The UTC calendar month of an instant as ``yyyy-MM``."""
-    return F.date_format(_utc_parts(instant)[0], "yyyy-MM")
+    return F.substring(_utc_parts(instant)[0].cast("string"), 1, 7)
 
 
 def dates_as_document_text(df: DataFrame) -> DataFrame:

@@ -53,10 +53,12 @@ def parse_document(text: Column) -> Column:
     value.
 
     The parser stops after the first value, so the text is parsed as the first
-    of two elements of an array, and the second must follow at once.
+    of two elements of an array, and the second must follow at once and be the
+    last.
     """
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    whole = F.filter(F.array(both), lambda v: F.try_variant_get(v, "$[1]", "string") == _END)
+    last = lambda v: (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    whole = F.filter(F.array(both), last)
     return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 

@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.dates import dates_as_document_text, document_date_text
+from docweave.functions.json import rows_to_json
 from docweave.operators.nest import NULL, embed_many, embed_one, summarize_children
+from docweave.operators.text_documents import list_texts, with_fields
 from docweave.sources.delimited import Loaded, TableSpec, load_delimited
 
 # Column names and types of the eight exports, in file order.  The spellings
@@ -199,6 +201,29 @@ def client_documents(tables: BankTables, date_text: bool = True, sort: bool = Fa
     return documents.select(*CLIENT_DOCUMENT_KEYS)
 
 
+def account_texts(tables: BankTables) -> DataFrame:
+    """The rows of :func:`account_documents` as ``account_id`` and JSON text
+    (``json``), with dates as document text, built without nested lists."""
+    tables = tables.map(dates_as_document_text)
+    lists = list_texts({"loan": tables.loans, "order": tables.orders, "transaction": tables.trans}, "account_id")
+    lists = lists.withColumnRenamed("account_id", "_list_key")
+    accounts = tables.accounts.select("account_id", rows_to_json(tables.accounts).alias("_record"))
+    joined = accounts.join(lists, accounts["account_id"] == lists["_list_key"], "left")
+    fields = {name: F.concat(F.lit("["), F.coalesce(name, F.lit("")), F.lit("]")) for name in ("loan", "order", "transaction")}
+    return joined.select("account_id", with_fields(F.col("_record"), fields).alias("json"))
+
+
+def client_document_texts(tables: BankTables) -> DataFrame:
+    """The rows of :func:`client_documents` as ``client_id`` and JSON text
+    (``json``), built without nested lists."""
+    rows = client_rows(tables.map(dates_as_document_text))
+    accounts = account_texts(tables).select(F.col("account_id").alias("_account_id"), F.col("json").alias("_account"))
+    joined = rows.join(accounts, F.col("disp.account_id") == F.col("_account_id"), "left")
+    fields = {"account": F.col("_account"), "disp": F.to_json("disp"), "card": F.to_json("card")}
+    root = rows_to_json(rows, [key for key in CLIENT_DOCUMENT_KEYS if key not in fields])
+    return joined.select("client_id", with_fields(root, fields).alias("json"))
+
+
 def amount_cents(amount: Column) -> Column:
     """Money in whole cents: amount times 100, rounded half away from zero.
     An amount beyond 64 bits of cents counts as nothing."""

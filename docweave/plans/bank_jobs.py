@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.casts import lenient_date, lenient_double, strict_integer
-from docweave.functions.dates import dates_as_document_text, document_date_text
+from docweave.functions.dates import document_date_text
 from docweave.functions.fields import field, split_fields
 from docweave.functions.json import json_to_rows, rows_to_json
 from docweave.operators import quality
@@ -198,9 +198,7 @@ def embed_transactions(spark: SparkSession, base: str) -> DataFrame:
 def account_documents(spark: SparkSession, base: str) -> DataFrame:
     """Accounts with their loan, order and transaction lists as top-level
     documents: one JSON text per account row, dates in document text form."""
-    tables = _tables(spark, base).map(dates_as_document_text)
-    documents = bank.account_documents(tables)
-    return documents.select("account_id", rows_to_json(documents).alias("json"))
+    return bank.account_texts(_tables(spark, base))
 
 
 def embed_loans(spark: SparkSession, base: str) -> DataFrame:
@@ -430,13 +428,31 @@ def district_documents(
     return loaded.good
 
 
+def write_client_documents(tables: BankTables, target: store.Target, mode: str = "append") -> int:
+    """Write the client documents to ``target`` and return their number,
+    counted on the way.
+
+    A collection kept as JSON Lines gets texts, which are built without
+    nested lists.  Connectors get nested rows, as they require.
+    """
+    written = Observation("clients")
+    as_text = target.format == "json" and target.path
+    documents = bank.client_document_texts(tables) if as_text else bank.client_documents(tables)
+    documents = documents.observe(written, F.count(F.lit(1)).alias("n"))
+    if as_text:
+        store.write_texts(documents.select("json"), target, mode)
+    else:
+        {"append": store.append, "overwrite": store.replace}[mode](documents, target)
+    return written.get["n"]
+
+
 def sink_client_documents(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
     """Append the client documents to ``test.clients`` and return the
     collection's content read back as nested documents."""
     target = client_collection(store_root or fresh_path(spark, "store"))
-    documents = client_documents(spark, base)
-    store.append(documents, target)
-    return store.read(spark, target, documents.schema)
+    tables = _tables(spark, base)
+    write_client_documents(tables, target)
+    return store.read(spark, target, bank.client_documents(tables).schema)
 
 
 # The client id is the first key of every client document.
@@ -447,7 +463,7 @@ def export_client_documents(spark: SparkSession, base: str, folder: str | None =
     """Write the client documents as JSON Lines into ``folder`` (replacing its
     files) and return each written text with its client id."""
     target = store.Target("json", folder or fresh_path(spark, "client-documents"))
-    store.replace(client_documents(spark, base), target)
+    write_client_documents(_tables(spark, base), target, "overwrite")
     texts = spark.read.schema("value STRING").text(target.path)
     return texts.select(F.regexp_extract("value", CLIENT_ID_FIRST, 1).cast("int").alias("client_id"), F.col("value").alias("json"))
 
@@ -474,11 +490,9 @@ def bank_documents_job(spark: SparkSession, base: str, store_root: str | None =
         ),
         district_collection(root),
     )
-    clients = Observation("clients")
-    documents = bank.client_documents(BankTables.from_landed(spark, landed))
-    store.append(documents.observe(clients, F.count(F.lit(1)).alias("n")), client_collection(root))
+    clients = write_client_documents(BankTables.from_landed(spark, landed), client_collection(root))
     written = spark.createDataFrame(
-        [("districts", districts.get["n"]), ("clients", clients.get["n"])], "collection STRING, documents BIGINT"
+        [("districts", districts.get["n"]), ("clients", clients)], "collection STRING, documents BIGINT"
     )
     rejects = spark.read.parquet(f"{landed}/rejects").agg(F.count(F.lit(1)).alias("documents"))
     return written.unionByName(rejects.select(F.lit("rejects").alias("collection"), "documents"))

@@ -5,12 +5,14 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from docweave.functions import extjson as X
 from docweave.functions.casts import lenient_double, strict_integer
-from docweave.functions.dates import table_instant_text
+from docweave.functions.dates import document_date_text, table_instant_text
 from docweave.functions.fields import split_fields
 from docweave.plans import insurance_jobs
 from docweave.plans.bank import amount_cents
@@ -95,3 +97,23 @@ def test_table_text_shows_utc_where_the_session_zone_skips_an_hour(spark):
 def test_a_huge_amount_counts_as_nothing(spark):
     rows = spark.createDataFrame([(1e300,), (1.25,)], "a double")
     assert rows.agg(F.sum(amount_cents(F.col("a")))).first()[0] == 125
+
+
+@pytest.mark.parametrize("zone", ["America/Sao_Paulo", "Pacific/Apia", "UTC"])
+def test_document_dates_are_the_same_in_every_session_zone(spark, zone):
+    # The first zone skips midnight of the first day, the second the whole second day.
+    days = [datetime.date(1995, 10, 15), datetime.date(2011, 12, 30), datetime.date(995, 3, 4)]
+    rows = spark.createDataFrame([(d,) for d in days], "d date")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        texts = [r[0] for r in rows.select(document_date_text(F.col("d"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert texts == ["Oct 15, 1995 12:00:00 AM", "Dec 30, 2011 12:00:00 AM", "Mar 4, 0995 12:00:00 AM"]
+
+
+@pytest.mark.parametrize("rest", [',"end of document"', ',"end of document",1', ",null", " x", "]"])
+def test_a_text_with_more_than_its_json_value_is_no_document(spark, rest):
+    assert _one(spark, '{"a":1}' + rest, lambda t: X.parse_document(t).isNull())
+    assert not _one(spark, ' {"a":1} ', lambda t: X.parse_document(t).isNull())

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
+from docweave.functions.json import json_to_rows
+from docweave.operators.text_documents import list_texts
 from docweave.plans import bank, bank_jobs
 from docweave.plans.bank import BankTables
 from tests.helpers import write_exports
@@ -70,3 +74,21 @@ def test_parts_on_real_exports(spark, sf001):
     assert flat.exceptAll(trans).count() == 0 and trans.exceptAll(flat).count() == 0
     counts = parts.groupBy("account_id").agg(F.max("part").alias("m"), F.count(F.lit(1)).alias("c"))
     assert counts.where("m != c").count() == 0
+
+
+def test_text_documents_equal_nested_ones_under_skew(spark, scratch):
+    _skewed_bank(spark, scratch)
+    tables = BankTables.from_exports(spark, scratch)
+    nested = bank.client_documents(tables)
+    texts = bank.client_document_texts(tables)
+    parsed = json_to_rows(texts, "json", nested.schema)
+    for text, row in ((bank.profile_documents(parsed), bank.profile_documents(nested)), (bank.unnest_transactions(parsed), bank.unnest_transactions(nested))):
+        assert text.exceptAll(row).count() == 0 and row.exceptAll(text).count() == 0
+
+
+def test_a_frequent_key_is_joined_by_many_tasks(spark):
+    children = spark.range(5000).select(F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("k"), "id")
+    lists = list_texts({"a": children, "b": children.where("id < 10")}, "k", pieces=8)
+    hot = lists.where("k = 1").first()
+    assert sorted(json.loads(f"[{hot.a}]"), key=lambda x: x["id"]) == [{"k": 1, "id": i} for i in range(5000) if i % 3 == 0 or i == 1]
+    assert len(json.loads(f"[{hot.b}]")) == 5 and lists.where("k = 4999").first().b is None
