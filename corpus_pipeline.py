@@ -7,6 +7,8 @@ mixed to their target weights.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,33 @@ from docweave.llm.minmax_dedup import near_duplicates
 from docweave.llm.mixture import add_copies
 from docweave.llm.surrogates import pseudonymize
 from docweave.llm.weak_quality import classify
-from docweave.session import cut_lineage
+from docweave.session import cut_lineage, recorded_paths, remove_paths
+
+_staged: list[str] = []
+
+
+def _stage(decide):
+    """A stage that first removes the tables its predecessor staged.
+
+    A stage's result must therefore be written before the next stage starts,
+    as :func:`run` does.
+    """
+
+    @wraps(decide)
+    def stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        remove_paths(spark, _staged)
+        with recorded_paths() as made:
+            result = decide(spark, docs, folder)
+        _staged[:] = made
+        return result
+
+    return stage
 
 
+@_stage
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts."""
+    """Keep the documents that the quality classifier accepts.  Null texts and
+    texts without words are not among them."""
     return classify(docs).where("quality_kept").select(docs.columns)
 
 
@@ -29,6 +53,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "numbered")
 
 
+@_stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one of smallest id, of each near-duplicate group.
     Documents without an id come after all others."""
@@ -40,6 +65,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return rows.join(first, "key", "left_semi").select("row.*")
 
 
+@_stage
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that no benchmark item contaminates."""
     rows = _numbered(docs)
@@ -47,12 +73,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
     return rows.join(found.where("contaminated").select("key"), "key", "left_anti").select("row.*")
 
 
+@_stage
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in every text and count the characters anew."""
     replaced = pseudonymize(docs, key="docweave").select(docs.columns)
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_stage
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the mix takes, with how often it takes them."""
     return add_copies(docs).where("copies > 0")
@@ -69,8 +97,13 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``; each stage's result is
-    written before the next one reads it."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    written before the next one reads it, and removed once that is written."""
+    docs, written = spark.read.parquet(f"{folder}/documents.parquet"), []
     for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, folder), name.replace(" ", "-"))
+        result = stage(spark, docs, folder)
+        with recorded_paths() as made:
+            docs = cut_lineage(result, name.replace(" ", "-"))
+        remove_paths(spark, written)
+        written = made
+    remove_paths(spark, _staged)
     return docs

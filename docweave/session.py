@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +29,35 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+_recordings: list[list[str]] = []
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`work_dir` for one run's output."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    for recording in _recordings:
+        recording.append(path)
+    return path
+
+
+@contextmanager
+def recorded_paths() -> Iterator[list[str]]:
+    """Collect the paths that :func:`fresh_path` hands out inside the block, so
+    that staged tables can be removed once nothing reads them any more."""
+    made: list[str] = []
+    _recordings.append(made)
+    try:
+        yield made
+    finally:
+        _recordings[:] = [recording for recording in _recordings if recording is not made]
+
+
+def remove_paths(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Remove folders that this run made, as :func:`recorded_paths` lists them."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for path in paths:
+        folder = hadoop.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def cut_lineage(df: DataFrame, name: str = "staged") -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from docweave.session import cut_lineage, fresh_path, run_together, work_dir
+from docweave.session import cut_lineage, fresh_path, recorded_paths, remove_paths, run_together, work_dir
 
 
 def test_work_dir_is_the_checkpoint_folder(spark):
@@ -49,3 +51,15 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_dir(Session())
+
+
+def test_recorded_paths_are_removed_and_others_stay(spark):
+    kept = cut_lineage(spark.range(3))
+    with recorded_paths() as made:
+        cut_lineage(spark.range(4))
+        with recorded_paths() as inner:
+            cut_lineage(spark.range(5))
+    assert len(made) == 2 and made[1:] == inner
+    remove_paths(spark, made)
+    assert not any(os.path.exists(path.removeprefix("file:")) for path in made)
+    assert kept.count() == 3
