@@ -43,6 +43,13 @@ def document_date_text(day: Column) -> Column:
     return F.concat(_name(MONTHS, F.month(day)), F.lit(" "), F.dayofmonth(day), F.lit(", "), _year(day), F.lit(" 12:00:00 AM"))
 
 
+def document_date(text: Column) -> Column:
+    """The date that :func:`document_date_text` wrote as ``text``."""
+    parts = F.split(text, ",? ")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), parts[0]).cast("int")
+    return F.make_date(parts[2].cast("int"), month, parts[1].cast("int"))
+
+
 def table_instant_text(instant: Column) -> Column:
     """An instant as table text in UTC, to whole seconds (milliseconds are
     dropped), e.g. ``Thu Mar 06 04:05:06 UTC 1930``."""
