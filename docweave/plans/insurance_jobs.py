@@ -8,6 +8,8 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from docweave.operators.unnest import fan_out
 from docweave.plans import insurance as I
 from docweave.session import cut_lineage, fresh_path, run_together
 from docweave.sources import store
+from docweave.sources.keyed import merge_keyed
 
 COLLECTION = "policy_docs"
 
@@ -124,8 +127,17 @@ def warehouse(root: str, name: str) -> store.Target:
     return store.warehouse_table(root, "policydata", name)
 
 
+def _without_valid_text(documents: DataFrame) -> DataFrame:
+    """Decoded documents with the raw text of invalid ones only."""
+    return documents.withColumn("doc", F.when(F.col(I.REASON).isNotNull(), F.col("doc")))
+
+
 def write_customer_tables(
-    documents: DataFrame, warehouse_root: str, rejects_root: str | None = None, on_error: str = "quarantine"
+    documents: DataFrame,
+    warehouse_root: str,
+    rejects_root: str | None = None,
+    on_error: str = "quarantine",
+    write: Callable[[DataFrame, store.Target], None] = store.replace,
 ) -> dict[str, store.Target]:
     """Split decoded documents into the three tables and replace them.
 
@@ -136,9 +148,11 @@ def write_customer_tables(
     happens to them: ``quarantine`` (default) puts them into ``rejects``
     with raw text and reason, in place of those of an earlier run, ``drop`` leaves them out, and ``fail`` stops
     the job before any table is touched, with the first reason in the error.
+    ``write`` replaces one table; with
+    :func:`docweave.sources.keyed.replace_keyed` the tables can
+    later be merged with new exports.
     """
-    kept_text = F.when(F.col(I.REASON).isNotNull(), F.col("doc"))
-    checked = cut_lineage(documents.withColumn("doc", kept_text))
+    checked = cut_lineage(_without_valid_text(documents))
     if on_error == "fail":
         bad = I.invalid(checked).select("customerid", "reason").take(1)
         if bad:
@@ -150,10 +164,7 @@ def write_customer_tables(
     tables = fan_out(I.valid(checked), I.TABLE_BUILDERS)
     targets = {name: warehouse(warehouse_root, name) for name in tables}
 
-    def write(name: str):
-        return lambda: store.replace(tables[name], targets[name])
-
-    run_together(*[write(name) for name in tables])
+    run_together(*[lambda n=n: write(tables[n], targets[n]) for n in tables])
     return targets
 
 
@@ -258,23 +269,21 @@ def renewals_by_month(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_tables(spark: SparkSession, warehouse_root: str, new_documents: DataFrame) -> dict[str, store.Target]:
     """Merge a new export of raw documents (column ``doc``) into the three
-    tables under ``warehouse_root``.
+    tables under ``warehouse_root``, which must have been written with
+    ``write=keyed.replace_keyed``.
 
     Every customer id held by a valid new document has all of its rows in
     all three tables replaced by the new document's rows; other customers
-    keep theirs.  Invalid new documents are set aside in ``rejects`` and
-    replace nothing.  Each merged table is materialised in the checkpoint
-    folder before it replaces the table it was read from.
+    keep theirs, and only the buckets of the new customers are written.
+    Invalid new documents are added to ``rejects``, unless they are there
+    already, and replace nothing.  A rerun changes nothing.
     """
-    checked = cut_lineage(I.decode_documents(new_documents))
-    store.append(I.invalid(checked), store.Target("parquet", f"{warehouse_root}/rejects"))
+    checked = cut_lineage(_without_valid_text(I.decode_documents(new_documents)))
+    rejects = store.Target("parquet", f"{warehouse_root}/rejects")
+    known = store.read(spark, rejects).select("doc").distinct()
+    store.append(cut_lineage(I.invalid(checked).join(known, "doc", "left_anti")), rejects)
     incoming = I.valid(checked)
-    ids = incoming.select(F.col("_id").alias("customerid")).distinct()
-    targets = {}
-    for name, build in I.TABLE_BUILDERS.items():
-        target = warehouse(warehouse_root, name)
-        current = store.read(spark, target, I.TABLE_SCHEMAS[name])
-        merged = current.join(ids, "customerid", "left_anti").unionByName(build(incoming))
-        store.replace(merged, target, isolate=True)
-        targets[name] = target
+    ids = incoming.select(F.col("_id").alias("customerid"))
+    targets = {name: warehouse(warehouse_root, name) for name in I.TABLE_BUILDERS}
+    run_together(*[lambda n=n, build=build: merge_keyed(build(incoming), ids, targets[n]) for n, build in I.TABLE_BUILDERS.items()])
     return targets
