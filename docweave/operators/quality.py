@@ -21,14 +21,11 @@ def duplicate_keys(tables: Mapping[str, DataFrame], key: Mapping[str, str]) -> D
     their typed columns; ``key[source]`` names the id column.  One row per
     (source, id) held by two rows or more: ``rows`` counts them and
     ``variants`` counts their distinct raw lines (1 means exact repeats).
+    Lines are counted by a 128-bit hash, before anything is shuffled.
     """
-    parts = []
-    for source, df in tables.items():
-        rows = df.select(F.col(key[source]).alias("id"), "line")
-        repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-        variants = rows.join(repeated.select("id"), "id", "left_semi").groupBy("id").agg(F.count_distinct("line").alias("variants"))
-        parts.append(repeated.join(variants, "id").select(F.lit(source).alias("source"), "id", "rows", "variants"))
-    return reduce(DataFrame.unionByName, parts)
+    lines = [df.select(F.lit(source).alias("source"), F.col(key[source]).alias("id"), F.md5("line").alias("line")) for source, df in tables.items()]
+    counted = reduce(DataFrame.unionByName, lines).groupBy("source", "id", "line").agg(F.count("*").alias("rows"))
+    return counted.groupBy("source", "id").agg(F.sum("rows").alias("rows"), F.count("*").alias("variants")).where("rows > 1")
 
 
 def approx_distinct_ids(tables: Mapping[str, DataFrame], key: Mapping[str, str], rsd: float = 0.01) -> DataFrame:

@@ -24,7 +24,8 @@ from docweave.functions.dates import dates_as_document_text, document_date_text
 from docweave.functions.json import rows_to_json
 from docweave.operators.nest import NULL, embed_many, embed_one, summarize_children
 from docweave.operators.text_documents import list_texts, with_fields
-from docweave.sources.delimited import Loaded, TableSpec, load_delimited
+from docweave.session import run_together
+from docweave.sources.delimited import Loaded, TableSpec, load_delimited, stage_export
 
 # Column names and types of the eight exports, in file order.  The spellings
 # ``create_Date`` and ``muncipalities`` are part of the document format.
@@ -137,6 +138,13 @@ class BankTables:
         """Load the seven exports under ``base`` (malformed lines set aside)."""
         return cls.from_loaded({s.name: load_delimited(spark, base, s, fmt) for s in CLIENT_SPECS})
 
+    @classmethod
+    def staged(cls, spark: SparkSession, base: str) -> BankTables:
+        """The tables of :meth:`from_exports` for jobs that read them more than
+        once: each export is parsed once and written to the shared folder."""
+        loaded = run_together(*[lambda s=s: stage_export(spark, base, s) for s in CLIENT_SPECS])
+        return cls.from_loaded({s.name: x for s, x in zip(CLIENT_SPECS, loaded)})
+
     @classmethod
     def from_landed(cls, spark: SparkSession, root: str) -> BankTables:
         """Read the typed tables written by :func:`docweave.plans.bank_jobs.land_bank_tables`."""

@@ -268,7 +268,7 @@ def unnest_client_documents(spark: SparkSession, base: str) -> DataFrame:
     """Client documents split back into flat transaction rows: one row per
     transaction embedded in each document, with the client, disposition
     and card ids.  Computed by joining, so no list is built."""
-    return bank.document_transactions(_tables(spark, base))
+    return bank.document_transactions(BankTables.staged(spark, base))
 
 
 def largest_documents(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
@@ -337,7 +337,7 @@ def dangling_dispositions(spark: SparkSession, base: str) -> DataFrame:
 
 def dropped_children(spark: SparkSession, base: str) -> DataFrame:
     """Valid rows that no client document holds because a parent is missing."""
-    return dropped_rows(_tables(spark, base))
+    return dropped_rows(BankTables.staged(spark, base))
 
 
 def dropped_rows(t: BankTables) -> DataFrame:

@@ -18,7 +18,6 @@ from docweave.plans import bank
 from docweave.plans.bank import BankTables
 from docweave.session import cut_lineage, fresh_path, run_together
 from docweave.sources import store
-from docweave.sources.delimited import stage_export
 
 RANGES = 64
 # Ids are 32-bit integers; ids that share their upper half form a block.
@@ -94,13 +93,6 @@ def compare_documents(earlier: BankTables, later: BankTables) -> DataFrame:
     return both.where(differ).select(*IDS, change.alias("change"), "earlier_documents", "later_documents")
 
 
-def staged_tables(spark: SparkSession, base: str) -> BankTables:
-    """The good rows behind the client documents, each export parsed once."""
-    specs = bank.CLIENT_SPECS
-    loaded = run_together(*[lambda s=s: stage_export(spark, base, s) for s in specs])
-    return BankTables.from_loaded({s.name: x for s, x in zip(specs, loaded)})
-
-
 def tables_until(tables: BankTables, day: datetime.date) -> BankTables:
     """The tables without accounts, cards, loans and transactions dated after
     ``day``, much like an export of that day."""
@@ -111,7 +103,7 @@ def tables_until(tables: BankTables, day: datetime.date) -> BankTables:
 
 def client_document_changes(spark: SparkSession, base: str, since: datetime.date = datetime.date(1997, 12, 31)) -> DataFrame:
     """Client documents that were added, removed or changed after ``since``."""
-    tables = staged_tables(spark, base)
+    tables = BankTables.staged(spark, base)
     return compare_documents(tables_until(tables, since), tables)
 
 

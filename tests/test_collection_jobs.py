@@ -43,7 +43,7 @@ def _documents(spark, tables):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_changes_match_compared_documents(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
-    tables = collection_jobs.staged_tables(spark, folder)
+    tables = BankTables.staged(spark, folder)
     before = _documents(spark, collection_jobs.tables_until(tables, datetime.date(1997, 12, 31)))
     after = _documents(spark, tables)
     expected = []

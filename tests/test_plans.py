@@ -69,3 +69,10 @@ def test_profile_has_one_shuffle_for_all_children(spark, sf001, no_broadcast):
     plan = _plan(bank_jobs.client_profile(spark, sf001))
     assert plan.count("HashAggregate") == 2
     assert "ObjectHashAggregate" not in plan and "collect_list" not in plan
+
+
+@pytest.mark.parametrize("job", [bank_jobs.duplicate_keys, bank_jobs.unnest_client_documents, bank_jobs.dropped_children])
+def test_every_export_is_parsed_at_most_once(spark, sf001, job):
+    scans = [part.split("ReadSchema")[0] for part in _plan(job(spark, sf001)).split("FileScan parquet")[1:]]
+    names = [scan.split("/fin_")[1].split(".parquet")[0] for scan in scans if "/fin_" in scan]
+    assert len(names) == len(set(names))
