@@ -23,13 +23,37 @@ from pyspark.sql import functions as F
 LEAF_CHARS = 512
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TREE = "struct<lengths:array<int>,sums:array<int>>"
+_TREE = pa.struct([("lengths", pa.list_(pa.int32())), ("sums", pa.list_(pa.int32()))])
 _CUT = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+# The pattern tries every end of a run of white space, and fails on very long ones.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+@lru_cache(maxsize=4)
+def _encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("counts", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(n) for t, n in pairs}, special_tokens={})
+    return tiktoken.Encoding("counts", pat_str=pattern, mergeable_ranks={base64.b64decode(t): int(n) for t, n in pairs}, special_tokens={})
+
+
+def counter(ranks: bytes):
+    """A function that counts the tokens of a text.
+
+    A long run of white space is encoded on its own.  Its last character stays
+    with the word that follows, as the pattern would have it.
+    """
+    encode, whole = _encoding(ranks).encode_ordinary, _encoding(ranks, r"[\s\S]+").encode_ordinary
+
+    def count(text: str) -> int:
+        total, start = 0, 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(encode(text[start : run.start()])) + len(whole(text[run.start() : end]))
+            start = end
+        return total + len(encode(text[start:]))
+
+    return count
 
 
 def cut(text: str) -> list[str]:
@@ -113,83 +137,90 @@ def load_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def token_tree(text: Column, ranks: bytes) -> Column:
-    """Encode each text and return its tree: leaf lengths and sums, of which
-    entry 1 is the number of tokens.  Null and empty texts have no leaves."""
+def grow(text: str, count) -> tuple[list[int], list[int]]:
+    """The tree of a text: leaf lengths, and sums of their tokens."""
+    leaves = cut(text)
+    return [len(leaf) for leaf in leaves], build([count(leaf) for leaf in leaves])
 
-    def grow(texts: pa.Array) -> pa.Array:
-        encoding, rows = _encoding(ranks), []
-        for value in texts.to_pylist():
-            leaves = cut(value or "")
-            rows.append({"lengths": [len(x) for x in leaves], "sums": build([len(encoding.encode_ordinary(x)) for x in leaves])})
-        return pa.array(rows, pa.struct([("lengths", pa.list_(pa.int32())), ("sums", pa.list_(pa.int32()))]))
 
-    return F.arrow_udf(grow, TREE).asNondeterministic()(text)
+def total(sums: list[int]) -> int:
+    """The number of tokens that a tree counts."""
+    return sums[1] if len(sums) > 1 else 0
 
 
-def edit_tree(text: Column, tree: Column, edits: Column, ranks: bytes) -> Column:
-    """Apply ``edits``, an array of ``struct<start, stop, new>`` in code points,
-    sorted and not overlapping, to each text and its tree.
+def repeated_lines(text: str) -> list[tuple[int, int, str]]:
+    """Edits that take out each line equal to an earlier one of the text, with
+    its line break.  Blank lines stay."""
+    seen, edits, start = set(), [], 0
+    for line in text.split("\n"):
+        if line in seen:
+            edits.append((start - 1, start + len(line), ""))
+        elif line.strip():
+            seen.add(line)
+        start += len(line) + 1
+    return edits
 
-    Returns the new ``text`` and ``tree`` and ``encoded``, the characters that
-    had to be encoded.  Null edits change nothing; a null text is edited as an
-    empty one.
-    """
 
-    def change(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
-        encoding, rows = _encoding(ranks), []
-        count = lambda leaf: len(encoding.encode_ordinary(leaf))
-        for value, tree, edits in zip(texts.to_pylist(), trees.to_pylist(), changes.to_pylist()):
-            if edits:
-                places = [(e["start"], e["stop"], e["new"] or "") for e in edits]
-                value, lengths, sums, encoded = edited(value or "", tree["lengths"], tree["sums"], places, count)
-                tree = {"lengths": lengths, "sums": sums}
-            rows.append({"text": value, "tree": tree, "encoded": encoded if edits else 0})
-        tree_type = pa.struct([("lengths", pa.list_(pa.int32())), ("sums", pa.list_(pa.int32()))])
-        return pa.array(rows, pa.struct([("text", pa.string()), ("tree", tree_type), ("encoded", pa.int64())]))
+def token_trees(docs: DataFrame, ranks: bytes, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``tree`` of each text, to be stored beside it.  Null
+    and empty texts have no leaves."""
 
-    return F.arrow_udf(change, f"struct<text:string,tree:{TREE},encoded:bigint>").asNondeterministic()(text, tree, edits)
+    def trees(texts: pa.Array) -> pa.Array:
+        count = counter(ranks)
+        rows = [dict(zip(("lengths", "sums"), grow(text or "", count))) for text in texts.to_pylist()]
+        return pa.array(rows, _TREE)
 
+    return docs.withColumn("tree", F.arrow_udf(trees, TREE).asNondeterministic()(F.col(text_col).cast("string")))
 
-def tokens(tree: Column) -> Column:
-    """The number of tokens that a tree counts."""
-    return F.coalesce(F.get(tree["sums"], F.lit(1)), F.lit(0)).cast("long")
 
+def edit_texts(docs: DataFrame, edits: Column, ranks: bytes, text_col: str = "text") -> DataFrame:
+    """Apply ``edits`` to texts and their stored ``tree``.
 
-def repeated_lines(text: Column) -> Column:
-    """Edits that take out each line equal to an earlier one of the same text,
-    with its line break.  Blank lines stay."""
+    ``edits`` is an array of ``struct<start:int,stop:int,new:string>`` in code
+    points, sorted and not overlapping.  The text and ``tree`` are replaced,
+    and ``encoded`` says how many characters had to be encoded.  Null edits
+    change nothing; a null text is edited as an empty one.
+    """
 
-    def find(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts.to_pylist():
-            seen, edits, start = set(), [], 0
-            for line in (value or "").split("\n"):
-                if line in seen:
-                    edits.append({"start": start - 1, "stop": start + len(line), "new": ""})
-                elif line.strip():
-                    seen.add(line)
-                start += len(line) + 1
-            rows.append(edits)
-        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("new", pa.string())])))
+    def change(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
+        count, rows = counter(ranks), []
+        for text, tree, edits in zip(texts.to_pylist(), trees.to_pylist(), changes.to_pylist()):
+            encoded = 0
+            if edits:
+                places = [(e["start"], e["stop"], e["new"] or "") for e in edits]
+                text, lengths, sums, encoded = edited(text or "", tree["lengths"], tree["sums"], places, count)
+                tree = {"lengths": lengths, "sums": sums}
+            rows.append({"text": text, "tree": tree, "encoded": encoded})
+        return pa.array(rows, pa.struct([("text", pa.string()), ("tree", _TREE), ("encoded", pa.int64())]))
 
-    return F.arrow_udf(find, "array<struct<start:int,stop:int,new:string>>").asNondeterministic()(text)
+    udf = F.arrow_udf(change, f"struct<text:string,tree:{TREE},encoded:bigint>").asNondeterministic()
+    done = docs.withColumn("_edited", udf(F.col(text_col).cast("string"), "tree", edits))
+    return done.withColumns({text_col: F.col("_edited.text"), "tree": F.col("_edited.tree"), "encoded": F.col("_edited.encoded")}).drop("_edited")
 
 
 def count_after_cleaning(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Count each text's tokens, take out its repeated lines and count again by
-    updating the tree.
+    updating the tree, all in one pass over the text.
 
     Returns the id, ``n_tokens``, ``n_edits``, ``n_tokens_after`` and
     ``n_encoded`` (characters encoded for the second count), one row per row of
     ``docs``.  Null and empty texts have no tokens; other columns are ignored.
     """
-    text = F.col("text")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.withColumn("tree", token_tree(text, ranks)).withColumn("edits", repeated_lines(text))
-    rows = rows.withColumn("after", edit_tree(text, F.col("tree"), F.col("edits"), ranks))
-    counts = [tokens(F.col("tree")).alias("n_tokens"), F.size("edits").alias("n_edits"), tokens(F.col("after.tree")).alias("n_tokens_after")]
-    return rows.select(F.col("id").alias(id_col), *counts, F.col("after.encoded").alias("n_encoded"))
+
+    def measure(texts: pa.Array) -> pa.Array:
+        count, rows = counter(ranks), []
+        for text in texts:
+            text = text.as_py() or ""
+            lengths, sums = grow(text, count)
+            edits, after, encoded = repeated_lines(text), sums, 0
+            if edits:
+                _, _, after, encoded = edited(text, lengths, sums, edits, count)
+            rows.append((total(sums), len(edits), total(after), encoded))
+        columns = zip(*rows) if rows else [()] * 4
+        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["n_tokens", "n_edits", "n_tokens_after", "n_encoded"])
+
+    counts = F.arrow_udf(measure, "n_tokens bigint, n_edits bigint, n_tokens_after bigint, n_encoded bigint").asNondeterministic()
+    return docs.select(F.col(id_col), counts(F.col(text_col).cast("string")).alias("counts")).select(id_col, "counts.*")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
