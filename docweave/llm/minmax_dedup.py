@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.llm.components import linked_groups
 from docweave.llm.shingles import mix, shingle_sets
-from docweave.operators.components import connected_components
 from docweave.session import cut_lineage
 
 PERMUTATIONS = 64
@@ -104,8 +104,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = cut_lineage(alike.mapInArrow(_sets, f"id {kind}, shingles array<bigint>"), "sets")
 
     links = cut_lineage(_leader_links(buckets, sets, percent), "links")
-    rest = _open_links(buckets, connected_components(links), sets, percent)
-    owner = connected_components(links.union(rest))
+    rest = _open_links(buckets, linked_groups(links), sets, percent)
+    owner = linked_groups(links.union(rest))
 
     # Components are settled per class, so copies are looked up once.  Classes are
     # read from a table, which lets Spark split the rows of a very common text.
@@ -136,7 +136,7 @@ def _open_links(buckets: DataFrame, owner: DataFrame, sets: DataFrame, percent:
     pair of the bucket's blocks in one step, wherever Spark places it."""
     rows = _meetings(buckets, owner)
     kind = rows.schema["id"].dataType.simpleString()
-    dealt = rows.join(sets, "id").repartition("meeting").sortWithinPartitions("meeting")
+    dealt = rows.join(sets, "id").repartition("meeting").sortWithinPartitions("meeting", "id")
     return dealt.select("meeting", "side", "id", "component", "shingles").mapInArrow(_compare_blocks(percent), f"a {kind}, b {kind}").distinct()
 
 
@@ -146,16 +146,31 @@ def _meetings(buckets: DataFrame, owner: DataFrame) -> DataFrame:
 
     A block has about ``BLOCK_SHINGLES`` shingles or ``BLOCK_DOCUMENTS``
     documents, whichever is reached first: the memory for a comparison grows
-    with the square of the documents, however short they are.
+    with the square of the documents, however short they are.  A component that
+    fills a block gets blocks of its own, which do not meet each other, so a
+    few strays beside a large group cost one comparison per block.
     """
     rows = buckets.join(owner.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    blocks = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
-    spread = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(blocks).cast("int").alias("blocks"))
-    rows = rows.join(spread.where("low < high").select("bucket", "blocks"), "bucket")
-    rows = rows.withColumn("own", F.pmod(F.hash("id"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meeting = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    return rows.select(meeting.alias("meeting"), F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "id", "component")
+    sizes = rows.groupBy("bucket", "component").agg(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    large = F.when(F.col("blocks") > 1, F.struct("component", F.ceil("blocks").cast("int").alias("parts")))
+    shared = F.ceil(F.sum(F.when(F.col("blocks") <= 1, F.col("blocks")))).cast("int")
+    spread = sizes.groupBy("bucket").agg(F.count("*").alias("n"), F.collect_list(large).alias("large"), F.coalesce(shared, F.lit(0)).alias("shared"))
+    rows = rows.join(spread.where("n > 1"), "bucket")
+
+    # A block belongs to one large component, or is shared by small ones.
+    own = F.get(F.filter("large", lambda x: x["component"] == F.col("component")), F.lit(0))
+    rows = rows.withColumn("own", own)
+    block = lambda component, part: F.xxhash64("bucket", component, part)
+    none = F.lit(None).cast(rows.schema["component"].dataType)
+    parts = F.coalesce(F.col("own.parts"), F.greatest("shared", F.lit(1)))
+    rows = rows.withColumn("block", block(F.col("own.component"), F.pmod(F.hash("id"), parts)))
+    numbers = lambda n: F.filter(F.sequence(F.lit(0), n), lambda part: part < n)
+    others = F.filter("large", lambda x: ~F.coalesce(x["component"] == F.col("own.component"), F.lit(False)))
+    others = F.flatten(F.transform(others, lambda x: F.transform(numbers(x["parts"]), lambda part: block(x["component"], part))))
+    rows = rows.withColumn("other", F.explode(F.concat(F.transform(numbers(F.col("shared")), lambda part: block(none, part)), others)))
+    meeting = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    side = F.when(F.col("block") < F.col("other"), -1).when(F.col("block") > F.col("other"), 1).otherwise(0)
+    return rows.select(meeting.alias("meeting"), side.alias("side"), "id", "component")
 
 
 def _compare_blocks(percent: int):
@@ -176,8 +191,31 @@ def _compare_blocks(percent: int):
     return compare
 
 
+def _forest(near: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of a symmetric matrix that connect all the components it connects:
+    for each group one fewer than it has components."""
+    new, parent = np.ones(len(near), bool), np.full(len(near), -1)
+    for root in np.flatnonzero(near.any(axis=1)):
+        reached = [root] if new[root] else []
+        new[root] = False
+        while reached:
+            at = reached.pop()
+            following = np.flatnonzero((near[at] | (component == component[at])) & new)
+            parent[following] = np.where(component[following] == component[at], -1, at)
+            # Documents of a component reached over one link need no other.
+            _, first = np.unique(component[following], return_index=True)
+            others = np.setdiff1d(np.arange(len(following)), first)
+            parent[following[others]] = -1
+            joined = new & np.isin(component, component[following])
+            new[joined] = False
+            reached += np.flatnonzero(joined).tolist()
+    linked = np.flatnonzero(parent >= 0)
+    return parent[linked], linked
+
+
 def _linked(rows: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """The links found in each complete meeting ``rows[cuts[i]:cuts[i + 1]]``."""
+    """Links between components that connect all documents found to be alike in
+    each complete meeting ``rows[cuts[i]:cuts[i + 1]]``, without cycles."""
     found = []
     for start, stop in zip(cuts[:-1], cuts[1:]):
         part = rows.slice(start, stop - start).combine_chunks()
@@ -185,9 +223,8 @@ def _linked(rows: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.Recor
         shared, sizes = shared_shingles(part["shingles"].combine_chunks())
         near = (shared > 0) & (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
         near &= (component[:, None] != component[None, :]) & ((sides[:, None] != sides[None, :]) | (sides == 0)[:, None])
-        a, b = np.nonzero(np.triu(near | near.T))
-        _, first = np.unique(np.minimum(component[a], component[b]) * len(sizes) + np.maximum(component[a], component[b]), return_index=True)
-        found.append((start + a[first], start + b[first]))
+        a, b = _forest(near | near.T, component)
+        found.append((start + a, start + b))
     if found:
         a, b = (np.concatenate(x) for x in zip(*found))
         yield from pa.table({"a": rows["id"].take(a), "b": rows["id"].take(b)}).to_batches()

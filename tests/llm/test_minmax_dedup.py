@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from docweave.operators.components import connected_components
-from docweave.llm.minmax_dedup import BLOCK_DOCUMENTS, _meetings, near_duplicates, shared_shingles
+from docweave.llm.components import linked_groups
+from docweave.llm.minmax_dedup import BLOCK_DOCUMENTS, _forest, _meetings, near_duplicates, shared_shingles
 from docweave.llm.shingles import shingle_sets
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
@@ -56,7 +56,7 @@ def test_no_documents_and_rows_without_an_id(spark):
 
 def test_a_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (5, 5)], "a long, b long")
-    found = dict(connected_components(edges).collect())
+    found = dict(linked_groups(edges).collect())
     assert found == {**{i: 0 for i in range(1, 41)}, 90: 80}
 
 
@@ -84,3 +84,35 @@ def test_blocks_of_short_texts_are_bounded_and_all_meet(spark):
     for _, part in rows.groupby("meeting"):
         met[np.ix_(part["id"], part["id"])] = True
     assert met.all()
+
+
+def test_parts_of_a_large_component_do_not_meet(spark):
+    n = 6 * BLOCK_DOCUMENTS
+    buckets = spark.range(n).select("id", F.lit(6).cast("long").alias("n_shingles"), F.lit(1).cast("long").alias("bucket"))
+    owner = buckets.where(f"id > 20 and id < {n - 20}").select(F.col("id").alias("node"), F.lit(21).cast("bigint").alias("component"))
+    rows = _meetings(buckets, owner).toPandas()
+    assert rows["meeting"].nunique() == 7 and rows.groupby("meeting").size().max() < 1.3 * BLOCK_DOCUMENTS
+    strays = {*range(21), *range(n - 20, n)}
+    assert all(strays <= set(part["id"]) for _, part in rows.groupby("meeting"))
+    assert set(rows["id"]) == set(range(n))
+
+
+def test_few_links_connect_all_components():
+    draw = np.random.default_rng(3)
+    for size in (1, 2, 30, 80):
+        component = draw.integers(0, size, size)
+        near = draw.random((size, size)) < 2 / size
+        near = (near | near.T) & (component[:, None] != component[None, :])
+        a, b = _forest(near, component)
+        assert near[a, b].all()
+        groups = lambda links: _labels(size, [*links, *[(i, j) for i in range(size) for j in range(i) if component[i] == component[j]]])
+        whole = groups(zip(*np.nonzero(near)))
+        assert groups(zip(a, b)) == whole and len(a) == len(set(component)) - len(set(whole))
+
+
+def _labels(size, links):
+    owner = list(range(size))
+    for i, j in links:
+        low, high = sorted((owner[i], owner[j]))
+        owner = [low if o == high else o for o in owner]
+    return owner
