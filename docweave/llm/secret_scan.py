@@ -24,6 +24,11 @@ KNOWN = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])"
+#: Any token with a known form in it, or, in the last group, a long one without.
+FREE_TOKEN = (
+    rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]*?(?:{KNOWN[0][1]}|AKIA[A-Z0-9]{{16,}}|{KNOWN[2][1]})[A-Za-z0-9+/_=-]*|({TOKEN})"
+)
+BLOCK = 512
 
 #: Characters of each encoding in the order of their values.
 ALPHABETS = {
@@ -37,26 +42,45 @@ ALPHABETS = {
 LEVELS = 40
 
 
-def _spans(kind: str, pattern: str, group: int, least: int) -> Column:
-    """Spans of one kind in the column ``text``, in code points.
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _matches(pattern: str, group: int, least: int) -> Column:
+    """Matches of a pattern in the column ``text`` whose ``group`` has at least
+    ``least`` characters: ``start`` and ``stop`` in code points, and the group
+    (``part``).
 
     Where a match begins follows from the lengths of the matches and of the
-    texts between them.
+    texts between them.  They are added up in blocks of 512 matches, because a
+    running sum copies what it has so far at every step.
     """
-    found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    counted = F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), found.alias("match"), counted.alias("part"))
-    empty = F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,stop:int,size:int>>))")
+    found, parts = (F.regexp_extract_all("text", F.lit(pattern), F.lit(g)) for g in (0, group))
+    pairs = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), found.alias("match"), parts.alias("part"))
+    sized = F.transform(pairs, lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.coalesce(F.length(x["match"]), F.lit(0)).alias("size"), x["part"].alias("part")))
+    empty = F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,stop:int,part:string>>))")
 
     def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        stop = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), stop.alias("stop"), F.coalesce(F.length(x["part"]), F.lit(0)).alias("size"))
-        return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        start = state["at"] + x["gap"]
+        span = F.struct(start.alias("start"), (start + x["size"]).alias("stop"), x["part"].alias("part"))
+        return F.struct((start + x["size"]).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    def moved(blocks: Column, before: Column) -> Column:
+        shift = lambda s, by: F.struct((s["start"] + by).alias("start"), (s["stop"] + by).alias("stop"), s["part"].alias("part"))
+        long = lambda spans: F.filter(spans, lambda s: F.length(s["part"]) >= least)
+        return F.flatten(F.transform(blocks, lambda b, i: F.transform(long(b["spans"]), lambda s: shift(s, before[i]))))
 
-    spans = F.filter(F.aggregate(parts, empty, step)["spans"], lambda s: s["size"] >= least)
-    spans = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(kind).alias("kind")))
-    return F.when(F.col("text").rlike(pattern), spans).otherwise(F.expr("cast(array() as array<struct<start:int,stop:int,kind:string>>)"))
+    numbers = lambda parts: F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int"))
+    blocks = _let(sized, lambda parts: F.transform(numbers(parts), lambda b: F.aggregate(F.slice(parts, b * BLOCK + 1, BLOCK), empty, step)))
+    before = lambda blocks: F.aggregate(blocks, F.array(F.lit(0)), lambda at, b: F.concat(at, F.array(F.element_at(at, -1) + b["at"])))
+    spans = _let(blocks, lambda blocks: _let(before(blocks), lambda at: moved(blocks, at)))
+    return F.when(F.col("text").rlike(pattern), spans).otherwise(F.expr("cast(array() as array<struct<start:int,stop:int,part:string>>)"))
+
+
+def _spans(kind: str, pattern: str, group: int, least: int) -> Column:
+    """Spans of one known kind in the column ``text``."""
+    return F.transform(_matches(pattern, group, least), lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(kind).alias("kind")))
 
 
 def _tail(z: Column) -> Column:
@@ -125,28 +149,21 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``start, stop, kind`` (code points, end exclusive): ``known`` and
     ``spans``, which adds those of kind ``random``.  A random token that
     overlaps a known span is not listed again.  A null text counts as empty.
-    Rows that share an id, or have none, share their random spans.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"), text.alias("text"))
     known = F.concat(*[_spans(*kind) for kind in KNOWN])
-    token = F.transform(_spans("random", TOKEN, 0, 20), lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop")))
-    rows = cut_lineage(rows.select("id", known.alias("known"), _texts(token).alias("tokens")), "spans")
-    free = "not exists(known, k -> k.start < t.stop and t.start < k.stop)"
-    tokens = rows.select("id", F.explode(F.expr(f"filter(tokens, t -> {free})")).alias("t")).select("id", "t.*")
+    rows = cut_lineage(rows.select("key", "id", known.alias("known"), _matches(FREE_TOKEN, 3, 20).alias("tokens")), "spans")
+    tokens = rows.select("key", F.inline("tokens")).withColumnRenamed("part", "token")
     digit, lower, upper = (F.col("token").rlike(p) for p in ("[0-9]", "[a-z]", "[A-Z]"))
     mixed = (digit & (lower | upper)) | (lower & upper)
-    random = random_tokens(tokens.where(mixed)).groupBy(F.col("id").alias("of"))
-    random = random.agg(F.collect_set(F.struct("start", "stop", F.lit("random").alias("kind"))).alias("random"))
-    found = rows.join(random, F.col("id").eqNullSafe(F.col("of")), "left")
+    random = random_tokens(tokens.where(mixed)).groupBy("key")
+    random = random.agg(F.collect_list(F.struct("start", "stop", F.lit("random").alias("kind"))).alias("random"))
+    found = rows.join(random, "key", "left")
     every = F.when(F.col("random").isNull(), F.col("known")).otherwise(F.concat("known", "random"))
     return found.select(F.col("id").alias(id_col), _ordered(F.col("known")).alias("known"), _ordered(every).alias("spans"))
 
 
-def _texts(spans: Column) -> Column:
-    """Add the text that each span covers."""
-    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.substring(F.col("text"), s["start"] + 1, s["stop"] - s["start"]).alias("token")))
-
-
 def _ordered(spans: Column) -> Column:
     """By start, then by kind in the order of ``KNOWN`` and ``random`` last."""
     order = F.array(*[F.lit(k[0]) for k in KNOWN], F.lit("random"))
