@@ -71,14 +71,18 @@ def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_label: int = 400, landmarks: int = 256, ridge: float = 0.1):
     """Fit on about ``per_label`` distinct texts of each label, drawn by a hash
-    of the text.  Rows without a label or without letters teach nothing.  Returns the
-    labels and the folded matrix."""
+    of the text.  Rows without a label or without letters teach nothing, repeated
+    ones no more than one.  Labels are counted first, so only drawn texts are
+    shuffled.  Returns the labels and the folded matrix."""
     rows = labelled.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).cast("string").alias("text"))
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("hash", F.xxhash64("text"))
-    counts = rows.select("label", "hash").distinct().groupBy("label").agg(F.count("*").alias("n"))
+    counts = dict(rows.select("label", "hash").distinct().groupBy("label").count().collect())
+    if not counts:
+        return [], np.zeros((GRAMS, 0), np.float32)
+    total = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])[F.col("label")]
     draw = F.pmod(F.shiftrightunsigned("hash", 16), F.lit(1 << 32))
-    drawn = rows.withColumn("draw", draw).join(counts, "label").where(F.col("draw") / (1 << 32) * F.col("n") < per_label)
+    drawn = rows.withColumn("draw", draw).where(F.col("draw") / (1 << 32) * total < per_label)
     drawn = drawn.dropDuplicates(["label", "hash"])
     sample = drawn.select("label", "draw", "text").mapInArrow(_collect, "label string, draw bigint, grams array<int>").toPandas()
     if not len(sample):
