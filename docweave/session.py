@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -29,27 +30,36 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-_recordings: list[list[str]] = []
+class _Recordings(threading.local):
+    """Open recordings of the current thread, so that none lists (and removes)
+    what another thread works on."""
+
+    def __init__(self):
+        self.open: list[list[str]] = []
+
+
+_recordings = _Recordings()
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`work_dir` for one run's output."""
     path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    for recording in _recordings:
+    for recording in _recordings.open:
         recording.append(path)
     return path
 
 
 @contextmanager
 def recorded_paths() -> Iterator[list[str]]:
-    """Collect the paths that :func:`fresh_path` hands out inside the block, so
-    that staged tables can be removed once nothing reads them any more."""
+    """Collect the paths that :func:`fresh_path` hands out to this thread inside
+    the block, so that staged tables can be removed once nothing reads them any
+    more."""
     made: list[str] = []
-    _recordings.append(made)
+    _recordings.open.append(made)
     try:
         yield made
     finally:
-        _recordings[:] = [recording for recording in _recordings if recording is not made]
+        _recordings.open = [recording for recording in _recordings.open if recording is not made]
 
 
 def remove_paths(spark: SparkSession, paths: Iterable[str]) -> None:

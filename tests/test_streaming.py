@@ -79,3 +79,29 @@ def test_account_totals_over_several_batches(spark, sf001, scratch):
     expected = account_totals.totals_for_accounts(accounts, account_totals.running_totals(trans))
     assert _same(got, expected)
     assert got.count() == accounts.select("account_id").distinct().count()
+
+
+def test_only_documents_of_new_rows_are_built_again(spark, scratch):
+    from docweave.plans import bank
+    from docweave.plans.bank import BankTables
+    from docweave.sources import store
+    from docweave.sources.keyed import read_keyed
+    from docweave.streaming import client_documents_stream as stream
+    from tests.helpers import write_exports
+    from tests.test_bank_documents import GOLDEN
+
+    collection = store.collection(f"{scratch}/root", "test", "clients", "parquet")
+    # Made-up later lines: a transaction of the account that clients 1 and 2 share, and a card of client 4.
+    later = {"fin_trans": ["52\t100\t1996-04-13\t-1\t799\tD\tREM\tHH\tYZ\t87144583"], "fin_card": ["24\t14\tG\t1998-10-16"]}
+    base = f"{scratch}/base"
+    write_exports(spark, base, GOLDEN)
+    stream.load_exports(spark, base, f"{scratch}/root")
+    assert stream.refresh_documents(spark, f"{scratch}/root", collection) is None
+    assert stream.refresh_documents(spark, f"{scratch}/root", collection) == 0
+    for table, lines in later.items():
+        spark.createDataFrame([(line,) for line in lines], "line STRING").write.mode("append").parquet(f"{base}/{table}.parquet")
+    stream.load_exports(spark, base, f"{scratch}/root")
+    assert stream.refresh_documents(spark, f"{scratch}/root", collection) == 3
+    documents = read_keyed(spark, collection, stream.document_schema(spark))
+    expected = bank.client_documents(BankTables.from_exports(spark, base))
+    assert _same(bank.profile_documents(documents), bank.profile_documents(expected)) and documents.count() == 6
