@@ -11,43 +11,38 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from docweave.llm.token_trees import LONG_SPACE, PATTERN
 from docweave.session import cut_lineage
 
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, a array<int>, b array<int>, n array<int>"
 FREQUENT = 200_000
-KNOWN_WORDS, WORD_CHARS, PART_WORDS = 200_000, 64, 20_000
+KNOWN_GROUPS, PART_CHARS = 200_000, 1 << 18
 BATCH_BYTES = 1 << 24
 # Both tokenizers start a new token at a single space between two other characters.
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 _SPACE = "▁"
 
 
-def align(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[list, list]:
-    """Groups and links of two token sequences that end at the given offsets.
-
-    The offsets at which both have an end cut the sequences into groups
-    ``(tokens of a, tokens of b)``.  Links are the pairs whose bytes overlap.
-    """
-    at_a, at_b = dict(zip(a_ends, range(1, len(a) + 1))), dict(zip(b_ends, range(1, len(b) + 1)))
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        next_i, next_j = at_a[end], at_b[end]
-        groups.append((a[i:next_i], b[j:next_j]))
-        while i < next_i and j < next_j:
-            links.append((a[i], b[j]))
-            step = a_ends[i] - b_ends[j]
-            i, j = i + (step <= 0), j + (step >= 0)
-    return groups, links
+def align(a_ends: Sequence[int], b_ends: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Cut two token sequences, given by the offsets where their tokens end,
+    into groups at the offsets where both have an end.  Returns for each side
+    where the groups begin, followed by where the last one stops."""
+    at_a, at_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (a_ends, b_ends))
+    common = sorted(at_a.keys() & at_b.keys())
+    cuts = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
+    return tuple(np.concatenate([[0], cut]) for cut in cuts)
 
 
 def _byte_of() -> dict[str, int]:
@@ -59,7 +54,11 @@ def _byte_of() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns texts word by word, and remembers frequent words."""
+    """Aligns whole texts, long ones part by part.
+
+    Texts are encoded from the ranks of the byte-level vocabulary, which is
+    several times faster than its own library and gives the same ids.
+    """
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.a = Tokenizer.from_buffer(byte_level)
@@ -69,49 +68,66 @@ class Aligner:
         self.a_bytes = [bytes(byte[c] for c in self.a.id_to_token(i) or "" if c in byte) for i in ids]
         spell = lambda i, piece: bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace(_SPACE, " ").encode()
         self.b_bytes = [spell(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.known = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Align the words that are new, each with the space before it.  A word
-        that a tokenizer does not give back byte by byte gets None."""
-        new = {w for w in words if w not in self.known}
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = set(words)
-        new = list(new)
-        for word, a, b in zip(new, self.a.encode_batch([" " + w for w in new], add_special_tokens=False), self.b.encode(new, num_threads=1)):
-            a, whole = a.ids, (" " + word).encode()
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-                self.known[word] = None
-                continue
-            groups, links = align(a, b, list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes))))
-            text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-            codes = np.array([(x << 32) + y for x, y in links], np.int64).tobytes()
-            self.known[word] = len(a), len(b), len(groups), len(links), text, codes
+        self.a_length, self.b_length = (np.array([len(x) for x in side]) for side in (self.a_bytes, self.b_bytes))
+        special = self.a.get_added_tokens_decoder()
+        ranks = {value: i for i, value in enumerate(self.a_bytes) if i not in special}
+        self.ranked = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.expand = lru_cache(maxsize=KNOWN_GROUPS)(self._expand)
+
+    def _encode(self, text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return self.a.encode(text, add_special_tokens=False).ids
+        return self.ranked.encode_ordinary(text)
+
+    def _expand(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, list[int]]:
+        """A group as text, and its links: pairs whose bytes overlap."""
+        a_ends, b_ends = (list(accumulate(lengths[list(ids)].tolist())) for lengths, ids in ((self.a_length, a), (self.b_length, b)))
+        links, i, j = [], 0, 0
+        while i < len(a) and j < len(b):
+            links.append((a[i] << 32) + b[j])
+            step = a_ends[i] - b_ends[j]
+            i, j = i + (step <= 0), j + (step >= 0)
+        return "|".join(",".join(map(str, ids)) for ids in (a, b)), links
+
+    def _part(self, text: str) -> tuple[int, int, np.ndarray, np.ndarray] | None:
+        """The numbers of tokens, each group as text, and each link."""
+        spaced = " " + text
+        a, b, whole = self._encode(spaced), self.b.encode(text), spaced.encode()
+        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+            return None
+        a_ids, b_ids = np.array(a), np.array(b)
+        i, j = align(self.a_length[a_ids].cumsum().tolist(), self.b_length[b_ids].cumsum().tolist())
+        # Most groups are one token on either side and make one link.
+        single = (np.diff(i) == 1) & (np.diff(j) == 1)
+        links = (a_ids[i[:-1][single]] << 32) + b_ids[j[:-1][single]]
+        distinct, place = np.unique(links, return_inverse=True)
+        groups = np.empty(len(i) - 1, object)
+        groups[single] = np.array([f"{link >> 32}|{link & 0xFFFFFFFF}" for link in distinct.tolist()], object)[place]
+        i, j, more = i.tolist(), j.tolist(), []
+        for g in np.flatnonzero(~single).tolist():
+            groups[g], found = self.expand(tuple(a[i[g] : i[g + 1]]), tuple(b[j[g] : j[g + 1]]))
+            more += found
+        return len(a), len(b), groups, np.concatenate([links, np.array(more, np.int64)])
 
     def __call__(self, text: str | None) -> tuple | None:
         """Counts, groups as text, and the distinct links ``(a << 32) + b`` with
-        how often each occurs; None for a text without tokens."""
-        if not text:
-            return None
-        words, counts, texts, codes, times = _WORD_START.split(text), np.zeros(4, np.int64), [], [], []
-        for start in range(0, len(words), PART_WORDS):
-            part = words[start : start + PART_WORDS]
-            self._learn(part)
-            found = [self.known[w] for w in part]
-            for word in part:
-                if len(word) > WORD_CHARS:
-                    self.known.pop(word, None)
-            if None in found:
+        how often each occurs; None for a text without tokens, or one that a
+        tokenizer does not give back byte by byte."""
+        start, counts, texts, links, times = 0, np.zeros(4, np.int64), [], [], []
+        while start < len(text or ""):
+            cut = _WORD_START.search(text, start + PART_CHARS)
+            part, start = text[start : cut.start() if cut else None], cut.end() if cut else len(text)
+            found = self._part(part)
+            if not found:
                 return None
-            columns = list(zip(*found))
-            counts += [sum(c) for c in columns[:4]]
-            texts += columns[4]
-            distinct = np.unique(np.frombuffer(b"".join(columns[5]), np.int64), return_counts=True)
-            codes.append(distinct[0])
-            times.append(distinct[1])
-        distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
+            n_a, n_b, groups, every = found
+            counts += (n_a, n_b, len(groups), len(every))
+            texts.append(";".join(groups.tolist()))
+            for held, new in zip((links, times), np.unique(every, return_counts=True)):
+                held.append(new)
+        if not links:
+            return None
+        distinct, place = np.unique(np.concatenate(links), return_inverse=True)
         return *counts.tolist(), ";".join(texts), distinct, np.bincount(place, np.concatenate(times)).astype(np.int32)
 
 

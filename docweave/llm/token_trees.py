@@ -28,7 +28,7 @@ _CUT = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
 
 
 # The pattern tries every end of a run of white space, and fails on very long ones.
-_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 @lru_cache(maxsize=4)
@@ -47,7 +47,7 @@ def counter(ranks: bytes):
 
     def count(text: str) -> int:
         total, start = 0, 0
-        for run in _LONG_SPACE.finditer(text):
+        for run in LONG_SPACE.finditer(text):
             end = run.end() - (run.end() < len(text))
             total += len(encode(text[start : run.start()])) + len(whole(text[run.start() : end]))
             start = end

@@ -85,12 +85,11 @@ def test_rare_links_are_joined(spark, tokenizers, monkeypatch):
     assert sorted(token_alignment.score_links(aligned, counts, "doc_id").collect()) == want
 
 
-def test_long_texts_and_forgotten_words(tokenizers, monkeypatch):
+def test_long_texts_are_aligned_in_parts(tokenizers, monkeypatch):
     aligner = Aligner(*tokenizers)
     text = " ".join(sentence(i) for i in range(20)) + " " + "x" * 300
     want = aligner(text)
-    monkeypatch.setattr(token_alignment, "PART_WORDS", 7)
-    monkeypatch.setattr(token_alignment, "KNOWN_WORDS", 20)
+    monkeypatch.setattr(token_alignment, "PART_CHARS", 100)
     got = aligner(text)
     assert got[:5] == want[:5] and all((x == y).all() for x, y in zip(got[5:], want[5:]))
     assert aligner(" " * 2_000_000)[0] > 0 and aligner("x" * 1_000_000)[0] > 0
