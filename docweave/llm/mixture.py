@@ -2,8 +2,9 @@
 
 Each source gets a share of all words by its weight.  Whole repeats of a source
 fill most of its share; what remains is a budget of words.  Documents of one
-length are interchangeable, so the budget is fitted on counts per length: a
-proportional part of every length first, then a bounded knapsack over the rest.
+length are interchangeable, so the budget is fitted on counts per length: most
+of it by a proportional part of every length, the last 8192 words, or all of a
+smaller budget, by a bounded knapsack over what is left.
 Which documents of a length are taken follows from a seeded hash of their ids.
 """
 
@@ -26,7 +27,7 @@ def fit_counts(lengths: list[int], counts: list[int], budget: int) -> list[int]:
     total = sum(n * c for n, c in zip(lengths, counts))
     if budget >= total:
         return list(counts)
-    taken = [c * budget // total for c in counts]
+    taken = [c * max(0, budget - KNAPSACK_WORDS // 2) // total for c in counts]
     rest = budget - sum(n * t for n, t in zip(lengths, taken))
     order = sorted((i for i in range(len(lengths)) if lengths[i] > 0), key=lambda i: -lengths[i])
     for i in order:

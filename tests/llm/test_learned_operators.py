@@ -19,7 +19,7 @@ def test_counts_reach_every_possible_budget():
     for budget in range(35):
         taken = mixture.fit_counts(lengths, counts, budget)
         assert all(0 <= t <= c for t, c in zip(taken, counts))
-        assert sum(n * t for n, t in zip(lengths, taken)) <= budget
+        assert sum(n * t for n, t in zip(lengths, taken)) == max(x for x in sums if x <= budget)
     large = mixture.fit_counts(list(range(1, 400)), [50] * 399, 1_234_567)
     assert sum(n * t for n, t in zip(range(1, 400), large)) == 1_234_567 and 34 not in sums
 
