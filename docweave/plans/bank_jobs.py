@@ -8,6 +8,7 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,8 @@ from docweave.sources.delimited import (
     stage_export,
 )
 
+_log = logging.getLogger(__name__)
+
 BANK_TABLE_NAMES = tuple(spec.name for spec in BANK_SPECS)
 
 
@@ -91,11 +94,16 @@ def typed_rows(spec: TableSpec):
 
     def job(spark: SparkSession, base: str, rejects_root: str | None = None) -> DataFrame:
         loaded = stage_export(spark, base, spec)
-        store.replace(loaded.rejects, _rejects(rejects_root or fresh_path(spark, spec.name)))
+        rejects = _rejects(rejects_root or fresh_path(spark, spec.name))
+        store.replace(loaded.rejects, rejects)
+        _log.info("malformed lines of %s are in %s", spec.name, rejects.path)
         return loaded.good
 
     job.__name__ = job.__qualname__ = f"typed_{spec.name}"
-    job.__doc__ = f"Good typed rows of {spec.name}; malformed lines are written to ``rejects`` with their reason."
+    job.__doc__ = (
+        f"Good typed rows of {spec.name}.  Malformed lines are written with their reason to ``rejects`` under "
+        "``rejects_root``, or to a new folder, which is logged."
+    )
     return job
 
 

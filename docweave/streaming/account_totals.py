@@ -6,7 +6,9 @@ of accounts, not the number of lines, and a clearing account with a large
 share of all lines costs no more than any other.  No watermark is set: a line
 arriving months late still updates its account.  Each micro-batch emits the
 accounts it changed (update mode) into that batch's partition of the totals
-table; the current total of an account is its row from the latest batch.
+table; the current total of an account is its row from the latest batch.  Now
+and then the current totals are written as a snapshot, so that readers need only
+that and the batches after it.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from docweave.session import fresh_path
 from docweave.sources.delimited import load_delimited, parse_lines
 from docweave.streaming.common import (
     BATCH,
+    COMMITS,
     commit_batch,
     create_tables,
     read_committed,
@@ -28,6 +31,9 @@ from docweave.streaming.common import (
     write_batch,
 )
 
+# Batches after which a new snapshot is written.
+SNAPSHOT_BATCHES = 20
+
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("account_id", T.IntegerType()),
@@ -57,7 +63,7 @@ def load_totals_stream(
 ) -> None:
     """Fold every transaction line arriving in ``source_folder`` into the
     per-account totals under ``root``; malformed lines count nowhere."""
-    create_tables(spark, root, {"totals": TOTALS_SCHEMA})
+    create_tables(spark, root, {"totals": TOTALS_SCHEMA, "snapshots": TOTALS_SCHEMA})
     lines = read_stream(spark, source_folder, "line STRING", pattern, max_files_per_trigger=max_files_per_trigger)
     totals = running_totals(parse_lines(lines, TRANS).good)
 
@@ -66,11 +72,29 @@ def load_totals_stream(
         commit_batch(batch.sparkSession, root, batch_id)
 
     run_to_completion(totals, handle, checkpoint, output_mode="update")
+    _, after = _last_snapshot(spark, root)
+    newest = _newest(spark, f"{root}/{COMMITS}")
+    if newest is not None and newest - after >= SNAPSHOT_BATCHES:
+        write_batch(current_totals(spark, root), f"{root}/snapshots", newest)
+
+
+def _newest(spark: SparkSession, path: str) -> int | None:
+    return spark.read.schema(f"_unread BOOLEAN, {BATCH} BIGINT").parquet(path).agg(F.max(BATCH)).first()[0]
+
+
+def _last_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """The last snapshot and the batch it includes; an empty one and -1 if
+    there is none."""
+    at = _newest(spark, f"{root}/snapshots")
+    at = -1 if at is None else at
+    with_batch = T.StructType([*TOTALS_SCHEMA.fields, T.StructField(BATCH, T.LongType())])
+    return spark.read.schema(with_batch).parquet(f"{root}/snapshots").where(F.col(BATCH) == at), at
 
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
     """The latest committed total of every account seen so far."""
-    updates = read_committed(spark, root, "totals", TOTALS_SCHEMA)
+    snapshot, after = _last_snapshot(spark, root)
+    updates = read_committed(spark, root, "totals", TOTALS_SCHEMA).where(F.col(BATCH) > after).unionByName(snapshot)
     latest: Column = F.max_by(F.struct(*TOTALS_SCHEMA.names[1:]), F.col(BATCH))
     return updates.groupBy("account_id").agg(latest.alias("_t")).select("account_id", "_t.*")
 

@@ -81,6 +81,18 @@ def test_account_totals_over_several_batches(spark, sf001, scratch):
     assert got.count() == accounts.select("account_id").distinct().count()
 
 
+def test_account_totals_are_read_from_the_last_snapshot(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(account_totals, "SNAPSHOT_BATCHES", 2)
+    files, root = f"{scratch}/files", f"{scratch}/totals"
+    for names in ([0, 1], [2]):
+        _split_into_files(f"{sf001}/fin_trans.parquet", files, 3, names=names)
+        account_totals.load_totals_stream(spark, files, root, f"{scratch}/checkpoint", pattern="part-*.parquet",
+                                          max_files_per_trigger=1)
+    snapshot, after = account_totals._last_snapshot(spark, root)
+    assert after == 1 and snapshot.count() > 0
+    assert _same(account_totals.current_totals(spark, root), account_totals.running_totals(bank_jobs.load_transactions(spark, sf001)))
+
+
 def test_only_documents_of_new_rows_are_built_again(spark, scratch):
     from docweave.plans import bank
     from docweave.plans.bank import BankTables
