@@ -39,7 +39,7 @@ def align(a_ends: Sequence[int], b_ends: Sequence[int]) -> tuple[np.ndarray, np.
     """Cut two token sequences, given by the offsets where their tokens end,
     into groups at the offsets where both have an end.  Returns for each side
     where the groups begin, followed by where the last one stops."""
-    at_a, at_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (a_ends, b_ends))
+    at_a, at_b = (dict(zip(ends, range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
     common = sorted(at_a.keys() & at_b.keys())
     cuts = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
     return tuple(np.concatenate([[0], cut]) for cut in cuts)
@@ -74,14 +74,14 @@ class Aligner:
         self.ranked = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.expand = lru_cache(maxsize=KNOWN_GROUPS)(self._expand)
 
-    def _encode(self, text: str) -> list[int]:
+    def _encode(self, text: str) -> np.ndarray:
         if LONG_SPACE.search(text):
-            return self.a.encode(text, add_special_tokens=False).ids
-        return self.ranked.encode_ordinary(text)
+            return np.array(self.a.encode(text, add_special_tokens=False).ids)
+        return self.ranked.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
 
     def _expand(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, list[int]]:
         """A group as text, and its links: pairs whose bytes overlap."""
-        a_ends, b_ends = (list(accumulate(lengths[list(ids)].tolist())) for lengths, ids in ((self.a_length, a), (self.b_length, b)))
+        a_ends, b_ends = list(accumulate([len(self.a_bytes[x]) for x in a])), list(accumulate([len(self.b_bytes[x]) for x in b]))
         links, i, j = [], 0, 0
         while i < len(a) and j < len(b):
             links.append((a[i] << 32) + b[j])
@@ -92,11 +92,13 @@ class Aligner:
     def _part(self, text: str) -> tuple[int, int, np.ndarray, np.ndarray] | None:
         """The numbers of tokens, each group as text, and each link."""
         spaced = " " + text
-        a, b, whole = self._encode(spaced), self.b.encode(text), spaced.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+        a_ids, b, whole = self._encode(spaced), self.b.encode(text), spaced.encode()
+        a_ends = self.a_length[a_ids].cumsum()
+        # Byte-level tokens always spell their text; pieces may spell it in another form.
+        if a_ends[-1] != len(whole) or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
             return None
-        a_ids, b_ids = np.array(a), np.array(b)
-        i, j = align(self.a_length[a_ids].cumsum().tolist(), self.b_length[b_ids].cumsum().tolist())
+        a, b_ids = a_ids.tolist(), np.array(b)
+        i, j = align(a_ends.tolist(), self.b_length[b_ids].cumsum().tolist())
         # Most groups are one token on either side and make one link.
         single = (np.diff(i) == 1) & (np.diff(j) == 1)
         links = (a_ids[i[:-1][single]] << 32) + b_ids[j[:-1][single]]
