@@ -47,14 +47,15 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _matches(pattern: str, group: int, least: int) -> Column:
+def _matches(pattern: str, group: int, least: int, hint: str | None = None) -> Column:
     """Matches of a pattern in the column ``text`` whose ``group`` has at least
     ``least`` characters: ``start`` and ``stop`` in code points, and the group
     (``part``).
 
     Where a match begins follows from the lengths of the matches and of the
     texts between them.  They are added up in blocks of 512 matches, because a
-    running sum copies what it has so far at every step.
+    running sum copies what it has so far at every step.  Texts that do not
+    match ``hint``, a cheaper pattern, are not searched.
     """
     found, parts = (F.regexp_extract_all("text", F.lit(pattern), F.lit(g)) for g in (0, group))
     pairs = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), found.alias("match"), parts.alias("part"))
@@ -75,7 +76,7 @@ def _matches(pattern: str, group: int, least: int) -> Column:
     blocks = _let(sized, lambda parts: F.transform(numbers(parts), lambda b: F.aggregate(F.slice(parts, b * BLOCK + 1, BLOCK), empty, step)))
     before = lambda blocks: F.aggregate(blocks, F.array(F.lit(0)), lambda at, b: F.concat(at, F.array(F.element_at(at, -1) + b["at"])))
     spans = _let(blocks, lambda blocks: _let(before(blocks), lambda at: moved(blocks, at)))
-    return F.when(F.col("text").rlike(pattern), spans).otherwise(F.expr("cast(array() as array<struct<start:int,stop:int,part:string>>)"))
+    return F.when(F.col("text").rlike(hint or pattern), spans).otherwise(F.expr("cast(array() as array<struct<start:int,stop:int,part:string>>)"))
 
 
 def _spans(kind: str, pattern: str, group: int, least: int) -> Column:
@@ -153,7 +154,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"), text.alias("text"))
     known = F.concat(*[_spans(*kind) for kind in KNOWN])
-    rows = cut_lineage(rows.select("key", "id", known.alias("known"), _matches(FREE_TOKEN, 3, 20).alias("tokens")), "spans")
+    rows = cut_lineage(rows.select("key", "id", known.alias("known"), _matches(FREE_TOKEN, 3, 20, TOKEN).alias("tokens")), "spans")
     tokens = rows.select("key", F.inline("tokens")).withColumnRenamed("part", "token")
     digit, lower, upper = (F.col("token").rlike(p) for p in ("[0-9]", "[a-z]", "[A-Z]"))
     mixed = (digit & (lower | upper)) | (lower & upper)
