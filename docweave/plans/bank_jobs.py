@@ -440,17 +440,12 @@ def write_client_documents(tables: BankTables, target: store.Target, mode: str =
     """Write the client documents to ``target`` and return their number,
     counted on the way.
 
-    A collection kept as JSON Lines gets texts, which are built without
-    nested lists.  Connectors get nested rows, as they require.
+    The rows stay nested, because writers encode them piece by piece; whole
+    documents as text would need several times the memory.
     """
     written = Observation("clients")
-    as_text = target.format == "json" and target.path
-    documents = bank.client_document_texts(tables) if as_text else bank.client_documents(tables)
-    documents = documents.observe(written, F.count(F.lit(1)).alias("n"))
-    if as_text:
-        store.write_texts(documents.select("json"), target, mode)
-    else:
-        {"append": store.append, "overwrite": store.replace}[mode](documents, target)
+    documents = bank.client_documents(tables).observe(written, F.count(F.lit(1)).alias("n"))
+    {"append": store.append, "overwrite": store.replace}[mode](documents, target)
     return written.get["n"]
 
 

@@ -92,14 +92,6 @@ def append(df: DataFrame, target: Target) -> None:
         writer.save()
 
 
-def write_texts(texts: DataFrame, target: Target, mode: str = "append") -> None:
-    """Write documents that already are JSON text, in the only column of
-    ``texts``, to a collection kept as JSON Lines."""
-    if target.format != "json" or not target.path:
-        raise ValueError(f"not a collection of JSON Lines: {target}")
-    texts.write.mode(mode).options(**target.options).text(target.path)
-
-
 def replace(df: DataFrame, target: Target, isolate: bool = False) -> None:
     """Create ``target`` if missing and replace all of its rows by ``df``.
 
