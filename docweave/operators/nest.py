@@ -21,6 +21,8 @@ from an empty one.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +43,11 @@ def _key_column(df: DataFrame, key: str | Column) -> Column:
     return column
 
 
+def _as_list(key: str | Column | Sequence[str | Column]) -> list[str | Column]:
+    """One key column or several, as a list."""
+    return [key] if isinstance(key, (str, Column)) else list(key)
+
+
 def empty_record(schema: T.StructType) -> Column:
     """A struct of ``schema`` whose fields are all NULL (written as ``{}``)."""
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -52,11 +59,11 @@ def empty_list(element: T.DataType) -> Column:
 
 
 def collect_children(
-    child: DataFrame, key: str, name: str, sort: bool = False, fields: Sequence[str] | None = None
+    child: DataFrame, key: str | Sequence[str], name: str, sort: bool = False, fields: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per distinct ``key`` of ``child`` with ``name``, the list of all
-    child rows carrying that key as structs of their columns (all of them,
-    or ``fields``).
+    """One row per distinct ``key`` (one column or several) of ``child`` with
+    ``name``, the list of all child rows carrying that key as structs of their
+    columns (all of them, or ``fields``).
 
     Repeated rows give repeated elements; lists are never empty.  With
     ``sort`` the elements are ordered by the whole struct, which makes
@@ -66,26 +73,27 @@ def collect_children(
     listed = F.collect_list(element)
     if sort:
         listed = F.array_sort(listed)
-    return child.groupBy(key).agg(listed.alias(name))
+    return child.groupBy(*_as_list(key)).agg(listed.alias(name))
 
 
 def embed_many(
     parent: DataFrame,
     child: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     name: str,
     sort: bool = False,
     fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """``parent`` with a list column ``name`` of the ``child`` rows sharing
-    ``key``; an empty list where there are none.
+    ``key`` (one column or several); an empty list where there are none.
 
     Each parent row is kept once, repeats included; child rows whose key
     matches no parent are dropped.
     """
-    lists = collect_children(child, key, name, sort, fields).withColumnRenamed(key, "_child_key")
+    keys = {k: f"_child_{k}" for k in _as_list(key)}
+    lists = collect_children(child, key, name, sort, fields).withColumnsRenamed(keys)
     element = lists.schema[name].dataType.elementType
-    joined = parent.join(lists, parent[key] == lists["_child_key"], "left")
+    joined = parent.join(lists, reduce(and_, [parent[k] == lists[c] for k, c in keys.items()]), "left")
     return joined.select(
         *[parent[c] for c in parent.columns],
         F.coalesce(lists[name], empty_list(element)).alias(name),
@@ -95,23 +103,27 @@ def embed_many(
 def embed_one(
     parent: DataFrame,
     child: DataFrame,
-    parent_key: str | Column,
-    child_key: str,
+    parent_key: str | Column | Sequence[str | Column],
+    child_key: str | Sequence[str],
     name: str,
     missing: str = EMPTY,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``parent`` with a struct column ``name`` holding a matching ``child`` row.
+    """``parent`` with a struct column ``name`` holding a matching ``child`` row
+    (all of its columns, or ``fields``).
 
     ``parent_key`` may be a dotted path into an already embedded record, so
-    joins can be chained on nested keys.  A parent row with several matches
-    gives one row per match.  Without a match the record is empty (all fields
-    NULL) when ``missing`` is ``"empty"``, or NULL when it is ``"null"``.
+    joins can be chained on nested keys; several keys are matched in order.
+    A parent row with several matches gives one row per match.  Without a
+    match the record is empty (all fields NULL) when ``missing`` is
+    ``"empty"``, or NULL when it is ``"null"``.
     """
-    packed = child.select(child[child_key].alias("_child_key"), F.struct(*child.columns).alias(name))
-    joined = parent.join(packed, _key_column(parent, parent_key) == packed["_child_key"], "left")
+    keys = {f"_child_{k}": p for k, p in zip(_as_list(child_key), _as_list(parent_key), strict=True)}
+    packed = child.select(*[child[k].alias(f"_child_{k}") for k in _as_list(child_key)], F.struct(*(fields or child.columns)).alias(name))
+    joined = parent.join(packed, reduce(and_, [_key_column(parent, p) == packed[k] for k, p in keys.items()]), "left")
     record = packed[name]
     if missing == EMPTY:
-        record = F.coalesce(record, empty_record(child.schema))
+        record = F.coalesce(record, empty_record(packed.schema[name].dataType))
     elif missing != NULL:
         raise ValueError(f"unknown policy for missing records: {missing}")
     return joined.select(*[parent[c] for c in parent.columns], record.alias(name))

@@ -15,7 +15,9 @@ disposition naming a missing account leaves the account out (NULL).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from docweave.functions.dates import dates_as_document_text, document_date_text
 from docweave.functions.json import rows_to_json
 from docweave.operators.nest import NULL, embed_many, embed_one, summarize_children
 from docweave.operators.text_documents import list_texts, with_fields
-from docweave.session import run_together
+from docweave.session import cut_lineage, run_together
 from docweave.sources.delimited import Loaded, TableSpec, load_delimited, stage_export
 
 # Column names and types of the eight exports, in file order.  The spellings
@@ -176,16 +178,43 @@ def client_rows(tables: BankTables) -> DataFrame:
     return embed_card(embed_disposition(tables.clients, tables.disps), tables.cards)
 
 
-def account_documents(tables: BankTables, sort: bool = False) -> DataFrame:
+# Numbers the parts of an account, from 0.
+PART = "part"
+
+
+def large_accounts(children: Sequence[DataFrame], rows_per_part: int) -> DataFrame:
+    """The accounts (``_large``) with more than ``rows_per_part`` rows in
+    ``children``, and into how many parts (``_parts``) to cut them."""
+    ids = reduce(DataFrame.unionByName, [child.select("account_id") for child in children])
+    counts = ids.groupBy("account_id").agg(F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int").alias("_parts"))
+    return counts.where("_parts > 1").withColumnRenamed("account_id", "_large")
+
+
+def repeat_for_parts(df: DataFrame, account_id: Column, large: DataFrame) -> DataFrame:
+    """Each row of ``df`` once for every ``part`` of its account."""
+    joined = df.join(large, account_id == large["_large"], "left")
+    parts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+    return joined.withColumn(PART, F.explode(parts)).drop("_large", "_parts")
+
+
+def deal_to_parts(child: DataFrame, large: DataFrame) -> DataFrame:
+    """Each row of ``child`` in one ``part`` of its account, by a hash of the row."""
+    joined = child.join(large, child["account_id"] == large["_large"], "left")
+    own = F.pmod(F.hash(*[child[c] for c in child.columns]), F.coalesce("_parts", F.lit(1)))
+    return joined.withColumn(PART, own).drop("_large", "_parts")
+
+
+def account_documents(tables: BankTables, sort: bool = False, key: str | Sequence[str] = "account_id") -> DataFrame:
     """Accounts with their ``loan``, ``order`` and ``transaction`` lists.
 
     One row per account row; lists are empty, never NULL, when an account
     has no children.  With ``sort`` list elements are ordered by their whole
-    record so that documents are reproducible.
+    record so that documents are reproducible.  ``key`` names the columns that
+    accounts and children share.
     """
-    accounts = embed_many(tables.accounts, tables.loans, "account_id", "loan", sort)
-    accounts = embed_many(accounts, tables.orders, "account_id", "order", sort)
-    return embed_many(accounts, tables.trans, "account_id", "transaction", sort)
+    accounts = embed_many(tables.accounts, tables.loans, key, "loan", sort, LOAN.names)
+    accounts = embed_many(accounts, tables.orders, key, "order", sort, ORDER.names)
+    return embed_many(accounts, tables.trans, key, "transaction", sort, TRANS.names)
 
 
 def join_on_nested_key(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -209,6 +238,29 @@ def client_documents(tables: BankTables, date_text: bool = True, sort: bool = Fa
     return documents.select(*CLIENT_DOCUMENT_KEYS)
 
 
+def client_document_parts(tables: BankTables, rows_per_part: int = 10_000) -> DataFrame:
+    """The rows of :func:`client_documents`, with long lists spread over several
+    rows.
+
+    A document whose account has more than ``rows_per_part`` loans, orders and
+    transactions comes in parts, numbered by ``part`` from 0.  Each repeats the
+    document's records and holds about that many list elements; together they
+    hold every element once.  Documents of the same account are cut alike.  So
+    a clearing account is nested by many tasks, and no row grows with it.
+    """
+    tables = tables.map(dates_as_document_text)
+    children = {name: getattr(tables, name) for name in ("loans", "orders", "trans")}
+    large = cut_lineage(large_accounts(list(children.values()), rows_per_part), "large-accounts")
+    rows = client_rows(tables)
+    rows = repeat_for_parts(rows, rows["disp.account_id"], large)
+    dealt = {name: deal_to_parts(child, large) for name, child in children.items()}
+    accounts = repeat_for_parts(tables.accounts, tables.accounts["account_id"], large)
+    accounts = account_documents(replace(tables, accounts=accounts, **dealt), key=["account_id", PART])
+    fields = [c for c in accounts.columns if c != PART]
+    documents = embed_one(rows, accounts, ["disp.account_id", PART], ["account_id", PART], "account", NULL, fields)
+    return documents.select(*CLIENT_DOCUMENT_KEYS, PART)
+
+
 def account_texts(tables: BankTables) -> DataFrame:
     """The rows of :func:`account_documents` as ``account_id`` and JSON text
     (``json``), with dates as document text, built without nested lists."""
@@ -340,12 +392,8 @@ def document_transactions(tables: BankTables, rows_per_part: int = 100_000) -> D
     trans = tables.trans.select(
         "transaction_id", "account_id", document_date_text(F.col("trans_date")).alias("trans_date"), "amount"
     )
-    counts = tables.trans.groupBy("account_id").agg(F.ceil(F.count(F.lit(1)) / rows_per_part).cast("int").alias("_parts"))
-    large = counts.where("_parts > 1").withColumnRenamed("account_id", "_large")
-    parts = F.coalesce("_parts", F.lit(1))
-    placed = placed.join(large, placed["_account_id"] == large["_large"], "left")
-    placed = placed.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_large", "_parts")
-    trans = trans.join(large, trans["account_id"] == large["_large"], "left")
-    trans = trans.withColumn("_own", F.pmod(F.hash("transaction_id", "trans_date", "amount"), parts))
-    joined = placed.join(trans, (placed["_account_id"] == trans["account_id"]) & (placed["_part"] == trans["_own"]))
+    large = large_accounts([tables.trans], rows_per_part)
+    placed = repeat_for_parts(placed, placed["_account_id"], large)
+    trans = deal_to_parts(trans, large)
+    joined = placed.join(trans, (placed["_account_id"] == trans["account_id"]) & (placed[PART] == trans[PART]))
     return joined.select("client_id", "disp_id", "card_id", "transaction_id", "account_id", "trans_date", "amount")

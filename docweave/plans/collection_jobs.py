@@ -122,11 +122,15 @@ def restore_tables(documents: DataFrame, root: str) -> dict[str, store.Target]:
     Clients, dispositions, cards and accounts hold each different row once.
     An account's loans, orders and transactions are taken from one of its
     documents, so they are as often in the table as in that document's list.
+    Documents may come in parts (:func:`docweave.plans.bank.client_document_parts`).
     """
+    if bank.PART not in documents.columns:
+        documents = documents.withColumn(bank.PART, F.lit(0))
     numbered = cut_lineage(documents.withColumn("document", F.monotonically_increasing_id()), "documents")
-    account = numbered.where("account is not null").select("document", "account.*")
-    one_each = account.groupBy("account_id").agg(F.min("document").alias("document")).select("document")
-    lists = lambda name: account.select("document", F.inline(name)).join(one_each, "document", "left_semi")
+    account = numbered.where("account is not null").select("document", bank.PART, "account.*")
+    one_each = account.groupBy("account_id", bank.PART).agg(F.min("document").alias("document")).select("document")
+    # Lists are chosen before they are split, so that no task receives all elements of a long one.
+    lists = lambda name: account.select("document", name).join(one_each, "document", "left_semi").select(F.inline(name))
     parts = {
         "clients": (bank.CLIENT, numbered.select(*bank.CLIENT.names).distinct()),
         "dispositions": (bank.DISP, numbered.select("disp.*").where("disp_id is not null").distinct()),
@@ -143,6 +147,10 @@ def restore_tables(documents: DataFrame, root: str) -> dict[str, store.Target]:
 
 def restore_bank_tables(spark: SparkSession, base: str, warehouse_root: str | None = None) -> DataFrame:
     """Split the client documents back into the seven bank tables and return
-    the transactions table as written."""
-    targets = restore_tables(bank.client_documents(BankTables.from_exports(spark, base)), warehouse_root or fresh_path(spark, "warehouse"))
+    the transactions table as written.
+
+    Every export is parsed once, and long documents are handled in parts.
+    """
+    documents = bank.client_document_parts(BankTables.staged(spark, base))
+    targets = restore_tables(documents, warehouse_root or fresh_path(spark, "warehouse"))
     return store.read(spark, targets["transactions"], bank.TRANS.schema)

@@ -66,6 +66,15 @@ def test_parts_hold_every_row_once_and_respect_the_bound(spark, scratch):
     assert flat.exceptAll(trans).count() == 0 and trans.exceptAll(flat).count() == 0
 
 
+def test_documents_in_parts_hold_the_same_elements(spark, scratch):
+    _skewed_bank(spark, scratch)
+    tables = BankTables.from_exports(spark, scratch)
+    parts = bank.client_document_parts(tables, 150).localCheckpoint()
+    assert parts.agg(F.max(F.size("account.transaction"))).first()[0] < 300
+    flat, whole = bank.unnest_transactions(parts), bank.unnest_transactions(bank.client_documents(tables))
+    assert flat.exceptAll(whole).count() == 0 and whole.exceptAll(flat).count() == 0
+
+
 def test_parts_on_real_exports(spark, sf001):
     trans = bank_jobs.load_transactions(spark, sf001)
     parts = bank_jobs.account_transaction_parts(spark, sf001, max_elements=100)
